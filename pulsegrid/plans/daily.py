@@ -52,3 +52,37 @@ def daily_health_member_tz(spark: SparkSession, data_dir: str) -> DataFrame:
         w, stored(spark, data_dir, "steps"), stored(spark, data_dir, "heart"),
         stored(spark, data_dir, "sleep"), zone=F.col("zone"),
     )
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the jobs return.
+
+LOCAL_DAY_SQL = "CAST(timezone('Pacific/Auckland', measured_at) AS DATE)"
+
+DAILY_LAST_WEIGHT_SQL = f"""
+SELECT user_id, {LOCAL_DAY_SQL} AS date, max(measured_at) AS measured_at,
+       first(weight_kg ORDER BY measured_at DESC, grpid DESC NULLS LAST, weight_kg DESC) AS weight_kg,
+       count(*) AS readings
+FROM weight_log GROUP BY ALL
+"""
+
+DAILY_HEALTH_SQL = f"""
+WITH w AS (
+  SELECT user_id, {LOCAL_DAY_SQL} AS date,
+         first(weight_kg ORDER BY measured_at DESC, grpid DESC NULLS LAST, weight_kg DESC) AS weight_kg
+  FROM weight_log GROUP BY ALL
+)
+SELECT w.user_id, w.date, w.weight_kg, st.steps, h.resting_hr, sl.minutes_asleep, sl.minutes_deep,
+       sl.minutes_rem, sl.minutes_light, sl.efficiency
+FROM w
+LEFT JOIN steps_daily st ON st.user_id = w.user_id AND st.date = w.date
+LEFT JOIN sleep_daily sl ON sl.user_id = w.user_id AND sl.date = w.date
+LEFT JOIN heart_daily h ON h.user_id = w.user_id AND h.date = w.date
+ORDER BY w.date DESC, w.user_id
+"""
+
+LOCAL_DATE_SQL = f"""
+SELECT user_id, measured_at, CAST(timezone('UTC', measured_at) AS DATE) AS utc_date,
+       {LOCAL_DAY_SQL} AS local_date,
+       {LOCAL_DAY_SQL} <> CAST(timezone('UTC', measured_at) AS DATE) AS shifted
+FROM weight_log
+"""

@@ -162,3 +162,25 @@ def request_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return out.withColumn(
         "complete", (F.col("days") == 31) & (F.array_size("missing_days") == 0) & F.col("all_ok"))
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the jobs return.
+
+REQUEST_DAYS_SQL = """
+WITH r AS (SELECT DISTINCT ON (response_id) * FROM responses WHERE feed = 'sleep'),
+p AS (
+  SELECT user_id, pulled_at, min(request_date) AS first_day, max(request_date) AS last_day,
+         count(DISTINCT request_date)::INT AS days, list(DISTINCT request_date) FILTER (WHERE request_date IS NOT NULL) AS asked,
+         bool_and(coalesce(http_status = 200, false)) AS all_ok
+  FROM r GROUP BY ALL
+)
+SELECT user_id, pulled_at, first_day, last_day, days,
+       CASE WHEN first_day IS NULL THEN []::DATE[] ELSE list_sort(list_filter(
+         list_transform(generate_series(first_day, last_day, INTERVAL 1 DAY), lambda d: CAST(d AS DATE)),
+         lambda d: NOT list_contains(asked, d))) END AS missing_days,
+       all_ok,
+       days = 31 AND all_ok AND (first_day IS NULL OR len(list_filter(
+         list_transform(generate_series(first_day, last_day, INTERVAL 1 DAY), lambda d: CAST(d AS DATE)),
+         lambda d: NOT list_contains(asked, d))) = 0) AS complete
+FROM p
+"""

@@ -112,3 +112,55 @@ def approx_active_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -
         F.approx_count_distinct("user_id", rsd).alias("active_estimate"),
         F.count("*").alias("responses"),
     )
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the jobs return.
+
+_DISTINCT_RESPONSES = "(SELECT DISTINCT ON (response_id) * FROM responses)"
+
+RESPONSE_SCAN_SQL = f"""
+SELECT response_id, user_id, feed, pulled_at, landed_at, request_date, http_status,
+       CASE WHEN body IS NOT NULL THEN json_valid(body) END AS is_json, length(body)::INT AS body_chars
+FROM {_DISTINCT_RESPONSES}
+"""
+
+DEDUPE_RESPONSES_SQL = f"SELECT * FROM {_DISTINCT_RESPONSES}"
+
+LATE_LANDINGS_SQL = f"""
+WITH r AS (SELECT feed, (epoch_us(landed_at) - epoch_us(pulled_at)) / 1e6 AS delay FROM {_DISTINCT_RESPONSES})
+SELECT feed, count(*) AS responses, count(*) FILTER (WHERE delay > 3600) AS late_1h,
+       count(*) FILTER (WHERE delay > 86400) AS late_1d, count(*) FILTER (WHERE delay < 0) AS negative,
+       max(delay) AS max_delay_s, count(*) FILTER (WHERE delay > 3600) / count(*) AS late_share
+FROM r GROUP BY feed
+"""
+
+COHORT_ACTIVITY_SQL = """
+WITH m AS (SELECT user_id, date_trunc('month', timezone('UTC', enrolled_at))::DATE AS cohort FROM members),
+sz AS (SELECT cohort, count(*) AS cohort_size FROM m GROUP BY cohort),
+a AS (SELECT DISTINCT user_id, date_trunc('month', timezone('UTC', pulled_at))::DATE AS month
+      FROM responses WHERE http_status = 200)
+SELECT m.cohort, a.month, sz.cohort_size, count(*) AS active, count(*) / sz.cohort_size AS share
+FROM a JOIN m USING (user_id) JOIN sz USING (cohort)
+GROUP BY m.cohort, a.month, sz.cohort_size
+"""
+
+VALIDATE_RESPONSES_SQL = f"""
+WITH c AS (
+  SELECT response_id, user_id, feed, list_filter([
+    CASE WHEN feed IS NULL OR feed NOT IN ('steps', 'heart', 'sleep', 'weight') THEN 'unknown_feed' END,
+    CASE WHEN feed IN ('steps', 'heart', 'sleep') AND request_date IS NULL THEN 'missing_request_date' END,
+    CASE WHEN feed = 'weight' AND request_date IS NOT NULL THEN 'unexpected_request_date' END,
+    CASE WHEN http_status IS NULL OR http_status NOT BETWEEN 100 AND 599 THEN 'bad_status' END,
+    CASE WHEN body IS NULL THEN 'null_body' END,
+    CASE WHEN landed_at < pulled_at THEN 'landed_before_pulled' END
+  ], lambda x: x IS NOT NULL) AS reasons
+  FROM {_DISTINCT_RESPONSES}
+)
+SELECT * FROM c WHERE len(reasons) > 0
+"""
+
+APPROX_ACTIVE_USERS_EXACT_SQL = """
+SELECT CAST(timezone('UTC', pulled_at) AS DATE) AS day, count(DISTINCT user_id) AS active_estimate,
+       count(*) AS responses
+FROM responses WHERE http_status = 200 GROUP BY ALL
+"""

@@ -147,3 +147,35 @@ def refresh_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
         .write.mode("overwrite").parquet(view_path)
     return spark.read.parquet(view_path).orderBy(F.col("date").desc(), F.col("user_id"))
 
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the jobs return.
+
+CONFORM_SCHEMA_SQL = """
+SELECT user_id::BIGINT AS user_id, date::DATE AS date, minutes_asleep::INT AS minutes_asleep,
+       minutes_in_bed::INT AS minutes_in_bed, efficiency::INT AS efficiency, minutes_deep::INT AS minutes_deep,
+       minutes_light::INT AS minutes_light, minutes_rem::INT AS minutes_rem, minutes_wake::INT AS minutes_wake,
+       ingested_at
+FROM sleep_daily
+"""
+
+TABLE_ROUNDTRIP_SQL = "SELECT user_id, date, steps, ingested_at FROM steps_daily"
+
+
+def _audit_sql(table: str, keys: str) -> str:
+    null_key = " OR ".join(f"{k} IS NULL" for k in keys.split(", "))
+    return f"""
+SELECT '{table}' AS table_name, count(*) AS rows,
+       count(*) FILTER (WHERE {null_key}) AS null_keys,
+       (SELECT count(*) FROM (SELECT {keys} FROM {table} WHERE NOT ({null_key}) GROUP BY ALL HAVING count(*) >= 2)) AS repeated_keys,
+       count(*) FILTER (WHERE NOT ({null_key})) - (SELECT count(*) FROM (SELECT DISTINCT {keys} FROM {table} WHERE NOT ({null_key}))) AS extra_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS exact_copies
+FROM {table}"""
+
+
+STORED_TABLE_AUDIT_SQL = " UNION ALL ".join([
+    _audit_sql("steps_daily", "user_id, date"),
+    _audit_sql("heart_daily", "user_id, date"),
+    _audit_sql("sleep_daily", "user_id, date"),
+    _audit_sql("weight_log", "user_id, measured_at"),
+])

@@ -345,3 +345,203 @@ def sleep_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
                                   for c, n in zip(checks, SLEEP_CHECKS)]), lambda x: x.isNotNull())
     return s.select("user_id", "date", "minutes_asleep", "minutes_in_bed", "efficiency",
                     problems.alias("problems")).where(F.array_size("problems") > 0)
+
+
+# Reference SQL (DuckDB, over views named after the tables) stating what the jobs return.
+
+_DAILY_WEIGHT_CTE = """
+dw AS (
+  SELECT user_id, CAST(timezone('Pacific/Auckland', measured_at) AS DATE) AS date,
+         first(weight_kg ORDER BY measured_at DESC, grpid DESC NULLS LAST, weight_kg DESC) AS weight_kg
+  FROM weight_log GROUP BY ALL
+)"""
+
+WEEKLY_SUMMARY_SQL = """
+WITH s AS (SELECT user_id, date_trunc('week', date)::DATE AS wk, date, steps FROM steps_daily WHERE date IS NOT NULL),
+h AS (SELECT user_id, date_trunc('week', date)::DATE AS wk, date, resting_hr FROM heart_daily WHERE date IS NOT NULL),
+z AS (SELECT user_id, date_trunc('week', date)::DATE AS wk, date, minutes_asleep FROM sleep_daily WHERE date IS NOT NULL),
+k AS (SELECT user_id, wk FROM s UNION SELECT user_id, wk FROM h UNION SELECT user_id, wk FROM z),
+sa AS (SELECT user_id, wk, avg(steps) AS a, count(DISTINCT date) AS n FROM s GROUP BY ALL),
+ha AS (SELECT user_id, wk, avg(resting_hr) AS a, count(DISTINCT date) FILTER (WHERE resting_hr IS NOT NULL) AS n FROM h GROUP BY ALL),
+za AS (SELECT user_id, wk, avg(minutes_asleep) AS a, count(DISTINCT date) FILTER (WHERE minutes_asleep IS NOT NULL) AS n FROM z GROUP BY ALL)
+SELECT k.user_id, k.wk AS week_start, sa.a AS avg_steps, coalesce(sa.n, 0)::INT AS steps_days,
+       ha.a AS avg_resting_hr, coalesce(ha.n, 0)::INT AS hr_days, za.a AS avg_asleep, coalesce(za.n, 0)::INT AS sleep_days
+FROM k LEFT JOIN sa USING (user_id, wk) LEFT JOIN ha USING (user_id, wk) LEFT JOIN za USING (user_id, wk)
+"""
+
+MONTHLY_SUMMARY_SQL = f"""
+WITH {_DAILY_WEIGHT_CTE.strip()},
+s AS (SELECT user_id, date_trunc('month', date)::DATE AS m, steps FROM steps_daily WHERE date IS NOT NULL),
+h AS (SELECT user_id, date_trunc('month', date)::DATE AS m, resting_hr FROM heart_daily WHERE date IS NOT NULL),
+z AS (SELECT user_id, date_trunc('month', date)::DATE AS m, minutes_asleep FROM sleep_daily WHERE date IS NOT NULL),
+w AS (SELECT user_id, date_trunc('month', date)::DATE AS m, weight_kg FROM dw),
+k AS (SELECT user_id, m FROM s UNION SELECT user_id, m FROM h UNION SELECT user_id, m FROM z UNION SELECT user_id, m FROM w),
+sa AS (SELECT user_id, m, sum(steps)::BIGINT AS t FROM s GROUP BY ALL),
+ha AS (SELECT user_id, m, avg(resting_hr) AS a FROM h GROUP BY ALL),
+za AS (SELECT user_id, m, avg(minutes_asleep) AS a FROM z GROUP BY ALL),
+wa AS (SELECT user_id, m, count(*) AS n, avg(weight_kg) AS a, min(weight_kg) AS lo, max(weight_kg) AS hi FROM w GROUP BY ALL)
+SELECT k.user_id, k.m AS month, sa.t AS total_steps, ha.a AS avg_resting_hr, za.a AS avg_asleep,
+       coalesce(wa.n, 0)::INT AS weigh_days, wa.a AS avg_weight, wa.lo AS min_weight, wa.hi AS max_weight
+FROM k LEFT JOIN sa USING (user_id, m) LEFT JOIN ha USING (user_id, m) LEFT JOIN za USING (user_id, m)
+LEFT JOIN wa USING (user_id, m)
+"""
+
+FEED_COVERAGE_SQL = f"""
+WITH {_DAILY_WEIGHT_CTE.strip()},
+s AS (SELECT DISTINCT user_id, date FROM steps_daily WHERE date IS NOT NULL),
+h AS (SELECT DISTINCT user_id, date FROM heart_daily WHERE date IS NOT NULL AND resting_hr IS NOT NULL),
+z AS (SELECT DISTINCT user_id, date FROM sleep_daily WHERE date IS NOT NULL AND minutes_asleep IS NOT NULL),
+w AS (SELECT DISTINCT user_id, date FROM dw),
+anyday AS (SELECT user_id, date FROM steps_daily WHERE date IS NOT NULL
+           UNION SELECT user_id, date FROM heart_daily WHERE date IS NOT NULL
+           UNION SELECT user_id, date FROM sleep_daily WHERE date IS NOT NULL
+           UNION SELECT user_id, date FROM w)
+SELECT a.user_id, date_trunc('month', a.date)::DATE AS month,
+       count(s.date)::INT AS steps_days, count(h.date)::INT AS heart_days, count(z.date)::INT AS sleep_days,
+       count(w.date)::INT AS weight_days,
+       count(*) FILTER (WHERE s.date IS NOT NULL AND h.date IS NOT NULL AND z.date IS NOT NULL AND w.date IS NOT NULL)::INT AS all_days
+FROM anyday a LEFT JOIN s USING (user_id, date) LEFT JOIN h USING (user_id, date)
+LEFT JOIN z USING (user_id, date) LEFT JOIN w USING (user_id, date)
+GROUP BY ALL
+"""
+
+MISSING_DAY_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT user_id, date FROM steps_daily WHERE date IS NOT NULL),
+p AS (SELECT user_id, date, lag(date) OVER (PARTITION BY user_id ORDER BY date) AS prev FROM d)
+SELECT user_id, prev + 1 AS gap_start, date - 1 AS gap_end, (date - prev - 1)::INT AS days
+FROM p WHERE date - prev > 1
+"""
+
+STEP_GOAL_STREAKS_SQL = """
+WITH q AS (SELECT user_id, date FROM steps_daily WHERE date IS NOT NULL GROUP BY ALL HAVING max(steps) >= 10000),
+i AS (SELECT user_id, date, date - CAST(row_number() OVER (PARTITION BY user_id ORDER BY date) AS INT) AS grp FROM q),
+r AS (SELECT user_id, count(*) AS n, min(date) AS s, max(date) AS e FROM i GROUP BY user_id, grp),
+b AS (SELECT user_id, n, s, e, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, s) AS rk FROM r),
+u AS (SELECT DISTINCT user_id FROM steps_daily)
+SELECT u.user_id, coalesce(b.n, 0)::INT AS longest_days, b.s AS streak_start, b.e AS streak_end
+FROM u LEFT JOIN b ON b.user_id = u.user_id AND b.rk = 1
+"""
+
+WEIGHT_ROLLING_7D_SQL = f"""
+WITH {_DAILY_WEIGHT_CTE.strip()}
+SELECT user_id, date, weight_kg,
+       avg(weight_kg) OVER (PARTITION BY user_id ORDER BY date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS avg_7d,
+       count(*) OVER (PARTITION BY user_id ORDER BY date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)::INT AS days_7d
+FROM dw
+"""
+
+WEIGHT_TREND_SLOPE_SQL = f"""
+WITH {_DAILY_WEIGHT_CTE.strip()},
+x AS (SELECT user_id, date, weight_kg, (date - min(date) OVER (PARTITION BY user_id))::DOUBLE AS t FROM dw)
+SELECT user_id, count(*)::INT AS days, min(date) AS first_date, max(date) AS last_date,
+       7 * regr_slope(weight_kg, t) AS kg_per_week, regr_intercept(weight_kg, t) AS start_kg
+FROM x GROUP BY user_id HAVING count(*) >= 2
+"""
+
+WEIGHT_CHANGE_MONTHLY_SQL = f"""
+WITH {_DAILY_WEIGHT_CTE.strip()}
+SELECT user_id, date_trunc('month', date)::DATE AS month, count(*)::INT AS days,
+       arg_min(weight_kg, date) AS first_weight, arg_max(weight_kg, date) AS last_weight,
+       arg_max(weight_kg, date) - arg_min(weight_kg, date) AS change
+FROM dw GROUP BY ALL
+"""
+
+MULTI_READING_DAYS_SQL = """
+SELECT user_id, CAST(timezone('Pacific/Auckland', measured_at) AS DATE) AS date, count(*) AS readings,
+       min(weight_kg) AS min_kg, max(weight_kg) AS max_kg, max(weight_kg) - min(weight_kg) AS spread,
+       min(measured_at) AS first_at, max(measured_at) AS last_at
+FROM weight_log GROUP BY ALL HAVING count(*) >= 2
+"""
+
+RESTING_HR_ANOMALIES_SQL = """
+WITH h AS (SELECT user_id, date, resting_hr FROM heart_daily WHERE date IS NOT NULL),
+b AS (
+  SELECT user_id, date, resting_hr,
+         avg(resting_hr) OVER w AS baseline_mean, stddev_samp(resting_hr) OVER w AS baseline_sd,
+         count(resting_hr) OVER w AS baseline_rows
+  FROM h
+  WINDOW w AS (PARTITION BY user_id ORDER BY date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+)
+SELECT user_id, date, resting_hr, baseline_mean, baseline_sd, baseline_rows::INT AS baseline_rows,
+       (resting_hr - baseline_mean) / baseline_sd AS z
+FROM b WHERE baseline_rows >= 14 AND baseline_sd > 0 AND (resting_hr - baseline_mean) / baseline_sd >= 3
+"""
+
+WEIGHT_OUTLIERS_SQL = """
+WITH r AS (
+  SELECT a.user_id, a.measured_at, a.weight_kg, median(b.weight_kg) AS reference_kg, count(*)::INT AS window_rows
+  FROM (SELECT *, row_number() OVER () AS rid FROM weight_log) a
+  JOIN weight_log b ON b.user_id = a.user_id
+   AND b.measured_at BETWEEN a.measured_at - INTERVAL 15 DAY AND a.measured_at + INTERVAL 15 DAY
+  GROUP BY a.rid, a.user_id, a.measured_at, a.weight_kg
+)
+SELECT user_id, measured_at, weight_kg, reference_kg, window_rows, weight_kg - reference_kg AS deviation
+FROM r WHERE abs(weight_kg - reference_kg) > 0.10 * reference_kg
+"""
+
+SLEEP_STAGE_SHARES_SQL = """
+SELECT user_id, date_trunc('month', date)::DATE AS month, count(*)::INT AS nights,
+       sum(minutes_deep) / sum(minutes_asleep) AS deep_share, sum(minutes_rem) / sum(minutes_asleep) AS rem_share,
+       sum(minutes_light) / sum(minutes_asleep) AS light_share, avg(efficiency) AS avg_efficiency
+FROM sleep_daily
+WHERE date IS NOT NULL AND minutes_asleep > 0 AND minutes_deep IS NOT NULL AND minutes_rem IS NOT NULL
+  AND minutes_light IS NOT NULL
+GROUP BY ALL
+"""
+
+STEPS_SLEEP_CORRELATION_SQL = """
+WITH s AS (SELECT user_id, date, max(steps) AS s FROM steps_daily WHERE date IS NOT NULL GROUP BY ALL),
+z AS (SELECT user_id, date, max(minutes_asleep) AS m FROM sleep_daily WHERE date IS NOT NULL AND minutes_asleep IS NOT NULL GROUP BY ALL),
+p AS (SELECT s.user_id, s.s::DOUBLE AS s, z.m::DOUBLE AS m FROM s JOIN z ON z.user_id = s.user_id AND z.date = s.date + 1)
+SELECT user_id, count(*)::INT AS pairs,
+       CASE WHEN count(*) >= 10 AND var_pop(s) > 0 AND var_pop(m) > 0 THEN corr(s, m) END AS correlation
+FROM p GROUP BY user_id
+"""
+
+TOP_STEPPERS_MONTHLY_SQL = """
+WITH u AS (
+  SELECT user_id, date_trunc('month', date)::DATE AS month, count(DISTINCT date)::INT AS days, avg(steps) AS avg_steps
+  FROM steps_daily WHERE date IS NOT NULL GROUP BY ALL HAVING count(DISTINCT date) >= 15
+),
+r AS (SELECT *, row_number() OVER (PARTITION BY month ORDER BY avg_steps DESC, user_id)::INT AS rank FROM u)
+SELECT month, rank, user_id, avg_steps, days FROM r WHERE rank <= 10
+"""
+
+POPULATION_DAILY_STATS_SQL = """
+SELECT date, count(DISTINCT user_id) AS members, count(*) AS rows, avg(steps) AS mean_steps,
+       median(steps)::DOUBLE AS median_steps, max(steps) AS max_steps
+FROM steps_daily WHERE date IS NOT NULL GROUP BY date
+"""
+
+MEMBER_DAILY_TIMELINE_SQL = f"""
+WITH {_DAILY_WEIGHT_CTE.strip()},
+s AS (SELECT user_id, date, max(steps) AS steps FROM steps_daily WHERE date IS NOT NULL GROUP BY ALL),
+h AS (SELECT user_id, date, max(resting_hr) AS resting_hr FROM heart_daily WHERE date IS NOT NULL GROUP BY ALL),
+z AS (SELECT user_id, date, max(minutes_asleep) AS minutes_asleep FROM sleep_daily WHERE date IS NOT NULL GROUP BY ALL),
+a AS (SELECT user_id, date FROM s UNION SELECT user_id, date FROM h UNION SELECT user_id, date FROM z
+      UNION SELECT user_id, date FROM dw),
+span AS (SELECT user_id, min(date) AS lo, max(date) AS hi FROM a GROUP BY user_id),
+days AS (SELECT user_id, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM span)
+SELECT d.user_id, d.date, s.steps, h.resting_hr, z.minutes_asleep, dw.weight_kg,
+       ((s.steps IS NOT NULL)::INT + (h.resting_hr IS NOT NULL)::INT + (z.minutes_asleep IS NOT NULL)::INT
+        + (dw.weight_kg IS NOT NULL)::INT)::INT AS feeds
+FROM days d LEFT JOIN s USING (user_id, date) LEFT JOIN h USING (user_id, date)
+LEFT JOIN z USING (user_id, date) LEFT JOIN dw USING (user_id, date)
+"""
+
+SLEEP_CONSISTENCY_CHECK_SQL = """
+WITH c AS (
+  SELECT user_id, date, minutes_asleep, minutes_in_bed, efficiency,
+         list_filter([
+           CASE WHEN minutes_deep IS NOT NULL AND minutes_light IS NOT NULL AND minutes_rem IS NOT NULL
+                 AND minutes_asleep IS NOT NULL AND minutes_deep + minutes_light + minutes_rem <> minutes_asleep
+                THEN 'stage_sum' END,
+           CASE WHEN minutes_asleep > minutes_in_bed THEN 'asleep_over_bed' END,
+           CASE WHEN efficiency < 0 OR efficiency > 100 THEN 'efficiency_range' END,
+           CASE WHEN minutes_in_bed > 0 AND abs(efficiency - 100.0 * minutes_asleep / minutes_in_bed) > 5
+                THEN 'efficiency_mismatch' END
+         ], lambda x: x IS NOT NULL) AS problems
+  FROM sleep_daily
+)
+SELECT * FROM c WHERE len(problems) > 0
+"""
