@@ -129,13 +129,14 @@ def lookback_window(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     start = F.date_sub(F.col("window_end"), 30)
     inside = F.filter("_dates", lambda d: d.between(start, F.col("window_end")))
+    outside = F.filter("_dates", lambda d: (d < start) | (d > F.col("window_end")))
     days_in = F.array_size(F.array_distinct(inside))
     return agg.select(
         "user_id", "pulled_at",
         start.alias("window_start"),
         "window_end",
         days_in.cast("int").alias("days_in_window"),
-        (F.array_size("_dates") - F.array_size(inside)).cast("int").alias("days_outside"),
+        F.array_size(outside).cast("int").alias("days_outside"),
         (F.lit(31) - days_in).cast("int").alias("days_missing"),
     )
 

@@ -97,18 +97,23 @@ def load_feed(
         groups = good.agg(F.sum("n_groups")).first()[0] or 0
 
     # The touched months are a handful of values, whatever the batch size.
-    months = sorted(r[0] for r in batch.select(month_of(tdef)).distinct().collect())
+    # Rows with a null date form a month partition of their own (month NULL).
+    touched = [r[0] for r in batch.select(month_of(tdef)).distinct().collect()]
+    months = sorted(m for m in touched if m is not None)
     current = read_partitioned(spark, table_path, tdef)
     if current is None:
         write_table(empty_table(spark, tdef), table_path, tdef)
         stored = empty_table(spark, tdef)
     else:
-        stored = current.where(F.col(MONTH).isin(months)).select(*tdef.names)
-    if months:
+        in_touched = F.col(MONTH).isin(months)
+        if None in touched:
+            in_touched = in_touched | F.col(MONTH).isNull()
+        stored = current.where(in_touched).select(*tdef.names)
+    if touched:
         write_table(upsert(stored, batch, tdef.keys), table_path, tdef)
 
     table = read_table(spark, table_path, tdef)
-    return LoadResult(feed, table, rejects, batch.count(), table.count(), groups, months)
+    return LoadResult(feed, table, rejects, batch.count(), table.count(), groups, touched)
 
 
 def ingest(spark: SparkSession, data_dir: str, feed: str, per: str = "key",
