@@ -41,28 +41,38 @@ def is_missing(v: Column) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(vtype(v).startswith("OBJECT"), F.lit(False))
+    """True for a JSON object.
+
+    Casting to an empty struct succeeds only for objects and reads no field,
+    so the test costs nothing like walking the object's nested schema.
+    """
+    return F.coalesce(F.try_variant_get(v, "$", "struct<>").isNotNull(), F.lit(False))
+
+
+def as_array(v: Column) -> Column:
+    """The value as array<variant>, or NULL when it is not a JSON array."""
+    return F.try_variant_get(v, "$", "array<variant>")
 
 
 def is_array(v: Column) -> Column:
-    return F.coalesce(vtype(v).startswith("ARRAY"), F.lit(False))
+    return F.coalesce(as_array(v).isNotNull(), F.lit(False))
+
+
+def scalar_type(v: Column) -> Column:
+    """JSON type name of a value that is not an object: STRING, BIGINT, DECIMAL(p,s), BOOLEAN..."""
+    return F.when(~is_object(v), vtype(v))
 
 
 def is_string(v: Column) -> Column:
-    return F.coalesce(vtype(v) == "STRING", F.lit(False))
+    return F.coalesce(scalar_type(v) == "STRING", F.lit(False))
 
 
 def is_number(v: Column) -> Column:
-    return F.coalesce(vtype(v).rlike(_NUMERIC_TYPES), F.lit(False))
+    return F.coalesce(scalar_type(v).rlike(_NUMERIC_TYPES), F.lit(False))
 
 
 def is_integer(v: Column) -> Column:
-    return F.coalesce(vtype(v).rlike(_INTEGER_TYPES), F.lit(False))
-
-
-def as_array(v: Column) -> Column:
-    """The value as array<variant>, or NULL when it is not a JSON array."""
-    return F.try_variant_get(v, "$", "array<variant>")
+    return F.coalesce(scalar_type(v).rlike(_INTEGER_TYPES), F.lit(False))
 
 
 def as_string(v: Column) -> Column:
@@ -76,14 +86,16 @@ def as_double(v: Column) -> Column:
 def is_falsy(v: Column) -> Column:
     """Python truthiness of a JSON value: absent, null, false, 0, "", [] and {} are falsy."""
     t = vtype(v)
-    return F.coalesce(
-        v.isNull()
-        | F.is_variant_null(v)
-        | ((t == "BOOLEAN") & ~F.try_variant_get(v, "$", "boolean"))
+    scalar = (
+        ((t == "BOOLEAN") & ~F.try_variant_get(v, "$", "boolean"))
         | (t.rlike(_NUMERIC_TYPES) & (as_double(v) == 0))
         | ((t == "STRING") & (F.try_variant_get(v, "$", "string") == ""))
         | (t.startswith("ARRAY") & (F.array_size(as_array(v)) == 0))
-        | (t == "OBJECT<>"),
+    )
+    return F.coalesce(
+        F.when(v.isNull() | F.is_variant_null(v), F.lit(True))
+        .when(is_object(v), F.size(F.try_variant_get(v, "$", "map<string,variant>")) == 0)
+        .otherwise(scalar),
         F.lit(False),
     )
 
@@ -93,21 +105,24 @@ def lenient_int(v: Column, target: str = "bigint") -> tuple[Column, Column]:
 
     A JSON integer is itself; a fraction is truncated toward zero; true is 1 and
     false 0; a string holding an optionally signed run of decimal digits (outer
-    white space allowed) is that integer. Anything else is NULL.
+    white space allowed) is that integer. Anything else is NULL. One
+    ``try_variant_get`` does all of this, since the VARIANT cast of a string to
+    an integer accepts exactly that form.
 
     Returns ``(value, overflow)``: ``overflow`` is true when the value has a
     coercible form but does not fit ``target``, which the loads treat as a
-    failed pull rather than a skipped item.
+    failed pull rather than a skipped item. The JSON type is inspected only on
+    that rare NULL path.
     """
-    t = vtype(v)
-    coercible = F.coalesce(
+    value = F.try_variant_get(v, "$", target)
+    t = scalar_type(v)
+    coercible_form = (
         t.rlike(_NUMERIC_TYPES)
         | (t == "BOOLEAN")
-        | ((t == "STRING") & F.try_variant_get(v, "$", "string").rlike(_INT_TEXT)),
-        F.lit(False),
+        | ((t == "STRING") & F.try_variant_get(v, "$", "string").rlike(_INT_TEXT))
     )
-    value = F.when(coercible, F.try_variant_get(v, "$", target))
-    overflow = coercible & value.isNull()
+    overflow = F.coalesce(
+        F.when(value.isNull() & v.isNotNull() & ~F.is_variant_null(v), coercible_form), F.lit(False))
     return value, overflow
 
 

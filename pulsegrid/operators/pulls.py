@@ -51,7 +51,7 @@ def daily_item(x: Column, i: Column, feed: str) -> Column:
     else:
         outer = V.get(x, "$.value")
         # null, false, 0, "" and [] stand for an empty object; other non-objects are errors.
-        bad_value = ~V.is_falsy(outer) & ~V.is_object(outer)
+        bad_value = ~V.is_object(outer) & ~V.is_falsy(outer)
         val = V.get(outer, "$.restingHeartRate")
         n, overflow = V.lenient_int(val, "int")
         name = "resting_hr"
@@ -125,8 +125,8 @@ def parse_sleep(responses: DataFrame) -> DataFrame:
         *RESPONSE_COLS,
         transport_failed("sleep").alias("transport_failed"),
         V.is_object(v).alias("_obj"),
-        (~V.is_falsy(summary) & ~V.is_object(summary)).alias("_summary_bad"),
-        (~V.is_falsy(stages) & ~V.is_object(stages)).alias("_stages_bad"),
+        (~V.is_object(summary) & ~V.is_falsy(summary)).alias("_summary_bad"),
+        (~V.is_object(stages) & ~V.is_falsy(stages)).alias("_stages_bad"),
         (present & overflow).alias("_overflow"),
         F.when(present, F.struct(*[val.alias(name) for name, (val, _) in coerced.items()])).alias("night"),
     )
@@ -221,9 +221,24 @@ def parse_weight(responses: DataFrame) -> DataFrame:
     return stage1.select(*RESPONSE_COLS, "transport_failed", error.alias("content_error"), "groups", "n_groups")
 
 
+def spread(responses: DataFrame) -> DataFrame:
+    """Spread a small landing set over every core before parsing.
+
+    A large landing table already scans as many more splits than there are
+    cores and is left alone; only a scan with fewer partitions than the
+    default parallelism (a few files, few row groups) is hash-partitioned by
+    response_id, which also keeps landed copies together.
+    """
+    spark = responses.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if responses.rdd.getNumPartitions() < cores:
+        return responses.repartition(cores, "response_id")
+    return responses
+
+
 def parse_feed(responses: DataFrame, feed: str) -> DataFrame:
     """Parse one feed's responses; the feed filter is applied here and pushed to the scan."""
-    r = responses.where(F.col("feed") == feed)
+    r = spread(responses.where(F.col("feed") == feed))
     if feed in SERIES_KEY:
         return parse_daily(r, feed)
     if feed == "sleep":
