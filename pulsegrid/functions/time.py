@@ -39,3 +39,9 @@ def week_start(d: Column) -> Column:
 def epoch_seconds(ts: Column) -> Column:
     """An instant as fractional seconds since the epoch."""
     return F.unix_micros(ts) / F.lit(1_000_000.0)
+
+
+def utc_hour(ts: Column) -> Column:
+    """Start of the UTC hour containing an instant, whatever the session zone."""
+    hour = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / hour) * hour)

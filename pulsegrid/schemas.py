@@ -104,4 +104,13 @@ DAILY_VIEW_COLUMNS = (
     "minutes_asleep", "minutes_deep", "minutes_rem", "minutes_light", "efficiency",
 )
 
+DAILY_VIEW = TableDef(
+    "daily_health",
+    (("user_id", T.LongType()), ("date", T.DateType()), ("weight_kg", T.DoubleType()),
+     ("steps", T.LongType()), ("resting_hr", _I), ("minutes_asleep", _I), ("minutes_deep", _I),
+     ("minutes_rem", _I), ("minutes_light", _I), ("efficiency", _I)),
+    ("user_id", "date"),
+    "date",
+)
+
 DEFAULT_ZONE = "Pacific/Auckland"
