@@ -10,7 +10,6 @@ import datetime as dt
 import json
 import math
 import re
-from collections import defaultdict
 
 import pyarrow.parquet as pq
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.plans import models
 from tests import brute
-from tests.fixtures import d, ts, write_folder
+from tests.fixtures import ts, write_folder
 from tests.helpers import assert_same_rows, data_dir, norm, spark_rows
 
 

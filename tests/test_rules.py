@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulsegrid.operators.merge import latest_pull_rows, upsert
 from pulsegrid.plans import daily, feeds, loads
@@ -248,3 +249,21 @@ def test_latest_pull_keeps_duplicates_of_newest(spark):
          (U, d("2024-01-01"), 3, ts("2024-01-03 00:00:00"))],
         "user_id bigint, date date, steps bigint, pulled_at timestamp")
     assert sorted(r.steps for r in latest_pull_rows(rows, ["user_id", "date"]).collect()) == [2, 3]
+
+
+def test_conform_fails_loudly_on_drift(spark):
+    from pulsegrid.schemas import SLEEP
+    from pulsegrid.sources.tables import conform
+
+    cols = ", ".join(f"{n} {t.simpleString()}" for n, t in SLEEP.columns if n != "minutes_wake")
+    ok = spark.createDataFrame([(U, d("2024-01-01"), 1, 2, 3, 4, 5, 6, ts("2024-01-02 00:00:00"))], cols)
+    with pytest.raises(ValueError):
+        conform(ok, SLEEP)
+    wide = ok.withColumn("minutes_wake", F.lit(3_000_000_000)).withColumn("extra", F.lit("x"))
+    with pytest.raises(Exception):
+        conform(wide, SLEEP).collect()
+    fits = ok.withColumn("minutes_wake", F.lit(7).cast("bigint")).withColumn("extra", F.lit("x"))
+    out = conform(fits, SLEEP)
+    assert out.columns == SLEEP.names
+    assert out.schema.simpleString() == SLEEP.schema.simpleString() and out.first().minutes_wake == 7
+    assert conform(out, SLEEP).collect() == out.collect()
