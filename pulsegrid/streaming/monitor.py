@@ -13,7 +13,7 @@ from pulsegrid.streaming.source import landed_stream, run_batches
 
 
 def stream_dedupe(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
-                  delay: str = "1 hour", files_per_batch: int = 1) -> DataFrame:
+                  delay: str = "1 hour", files_per_batch: int = 2) -> DataFrame:
     """Append each landed response once to the table at ``out_path``.
 
     Copies are identical rows, so they share landed_at: keying the streaming
@@ -33,7 +33,7 @@ def stream_dedupe(spark: SparkSession, landing_dir: str, out_path: str, checkpoi
 
 
 def stream_pull_monitor(spark: SparkSession, landing_dir: str, work_dir: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int = 2) -> DataFrame:
     """Responses, transport errors and members per feed and UTC hour of pull time, kept current.
 
     Each batch appends one compact fact per landed response, partitioned by the
