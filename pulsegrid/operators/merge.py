@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -47,6 +47,11 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return retained_rows(stored, batch, keys).unionByName(batch.select(*cols))
 
 
-def stamp(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Batch rows in table shape, stamped with their pull's time as ``ingested_at``."""
-    return rows.withColumn("ingested_at", F.col("pulled_at")).select(*columns)
+def stamp(rows: DataFrame, columns: Sequence[str], at: Column | None = None) -> DataFrame:
+    """Batch rows in table shape, stamped as ``ingested_at``.
+
+    By default the stamp is the row's pull time, so replaying the same landed
+    pulls reproduces the same table; pass ``at`` (for example
+    ``current_timestamp()``) to stamp the whole batch with the load time.
+    """
+    return rows.withColumn("ingested_at", F.col("pulled_at") if at is None else at).select(*columns)

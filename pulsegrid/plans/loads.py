@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.operators.extract import feed_rows
@@ -45,7 +45,7 @@ class LoadResult:
     months: list[str]
 
 
-def select_batch(good: DataFrame, feed: str, per: str = "key") -> DataFrame:
+def select_batch(good: DataFrame, feed: str, per: str = "key", stamp_at: Column | None = None) -> DataFrame:
     """Rows a load takes from the good pulls, stamped with their pull time.
 
     ``per="key"``: for each key, the rows of the newest good pull holding it
@@ -60,7 +60,7 @@ def select_batch(good: DataFrame, feed: str, per: str = "key") -> DataFrame:
         chosen = newest_pull_rows(rows, good.select("user_id", "pulled_at"))
     else:
         raise ValueError(f"per must be 'key' or 'member', not {per!r}")
-    return stamp(chosen, tdef.names)
+    return stamp(chosen, tdef.names, stamp_at)
 
 
 def load_feed(
@@ -71,11 +71,13 @@ def load_feed(
     work_dir: str,
     per: str = "key",
     on_error: str = "quarantine",
+    stamp_at: Column | None = None,
 ) -> LoadResult:
     """Load one feed's landed responses into the table at ``table_path``.
 
     ``on_error="quarantine"`` voids failed pulls and loads the rest;
     ``on_error="fail"`` raises before anything is written when any pull failed.
+    ``stamp_at`` overrides the ``ingested_at`` stamp (the pull time by default).
     """
     prepare_writes(spark)
     tdef = TABLES[feed]
@@ -90,7 +92,7 @@ def load_feed(
         raise FailedPullError(f"{feed}: {rejects.count()} pulls failed; nothing was written")
 
     good = good_responses(parsed)
-    select_batch(good, feed, per).write.mode("overwrite").parquet(f"{stage}/batch")
+    select_batch(good, feed, per, stamp_at).write.mode("overwrite").parquet(f"{stage}/batch")
     batch = spark.read.parquet(f"{stage}/batch")
     groups = None
     if feed == "weight":

@@ -267,3 +267,14 @@ def test_conform_fails_loudly_on_drift(spark):
     assert out.columns == SLEEP.names
     assert out.schema.simpleString() == SLEEP.schema.simpleString() and out.first().minutes_wake == 7
     assert conform(out, SLEEP).collect() == out.collect()
+
+
+def test_load_can_stamp_with_the_load_time(spark, folder, tmp_path):
+    r = Responses()
+    r.add(U, "steps", "2024-02-02 09:00:00", {"activities-steps": [{"dateTime": "2024-02-01", "value": "20"}]},
+          request_date="2024-02-02")
+    write_folder(folder, responses=r.rows)
+    at = ts("2025-01-01 00:00:00")
+    result = loads.load_feed(spark, loads.responses(spark, folder), "steps", str(tmp_path / "t"),
+                             str(tmp_path / "w"), stamp_at=F.lit(at))
+    assert [x.ingested_at.replace(tzinfo=None) for x in result.table.collect()] == [at.replace(tzinfo=None)]
