@@ -1,8 +1,9 @@
-"""Scratch locations and writer settings taken from the running session.
+"""Scratch locations taken from the running session.
 
-Jobs that write stage their tables under the shared folder the cluster names in
-``spark.checkpoint.dir``. Only when the session names none (as in local tests)
-is a private folder created and registered as the checkpoint directory.
+Jobs that stage tables put them under the shared folder named in
+``spark.checkpoint.dir``. A private folder is created only for a single-process
+(``local``) session that names none; on a cluster every executor must see the
+same files, so a missing setting is an error there.
 """
 
 from __future__ import annotations
@@ -10,17 +11,18 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, setting one only when unset."""
+    """The shared checkpoint folder of the session, setting one only when unset and local."""
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="pulsegrid-")
-        sc.setCheckpointDir(root)
-        root = sc.getCheckpointDir() or root
+        if not (sc.master == "local" or sc.master.startswith("local[")):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="pulsegrid-"))
+        root = sc.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -29,6 +31,30 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/pulsegrid/{label}-{uuid.uuid4().hex[:12]}"
 
 
+class Staging:
+    """Tables that one run writes to cut its lineage; `clear` removes those no longer read."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.root, self._count, self._made = spark, new_work_dir(spark, label), 0, []
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write `df` as Parquet and return the written table."""
+        self._count += 1
+        path = f"{self.root}/{self._count:02d}-{name}"
+        self._made.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def clear(self, keep: tuple[DataFrame, ...] = ()) -> None:
+        """Remove the tables written so far, but for those in `keep`."""
+        kept = {f.rsplit("/", 1)[0].split("/")[-1] for df in keep for f in df.inputFiles()}
+        hadoop = self.spark._jvm.org.apache.hadoop.fs.Path
+        for path in [p for p in self._made if p.rsplit("/", 1)[1] not in kept]:
+            at = hadoop(path)
+            at.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(at, True)
+            self._made.remove(path)
+
+
 def prepare_writes(spark: SparkSession) -> None:
     """Writer settings every table write relies on.
 
