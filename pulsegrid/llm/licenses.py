@@ -23,7 +23,7 @@ NOTICES = {
     "BSD (notice)": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                     "provided that the following conditions are met",
 }
-BANDS = 12
+BANDS = 6
 CONTAINED_PERCENT = 80
 
 
@@ -67,9 +67,9 @@ def find_licenses(spark: SparkSession, docs: DataFrame, notices: dict[str, str]
     window; first_word is where the best window begins. Documents without one, with a null text or
     without words have no row; repeated rows count once. Letter case and punctuation don't matter.
 
-    Windows start every half template, so one of them covers a notice whole. Their likeness to a notice
-    of which four fifths are there is at least 0.4, and one of 12 bands of one value then meets with a
-    chance above 0.997; a notice of one shingle is a window of its own.
+    Windows start every half template, so one of them covers a notice whole. Their likeness to it is then
+    0.67 or more, and one of six bands of one value meets with a chance above 0.998 (0.98 for a notice of
+    which four fifths are there). A notice of one shingle is a window of its own.
     """
     table = spark.createDataFrame(list((notices or NOTICES).items()), "license string, notice string")
     templates = [(r.license, r.template) for r in table.select(
