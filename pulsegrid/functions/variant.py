@@ -20,9 +20,18 @@ _NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+_END = "end of body"
+
+
 def parse(body: Column) -> Column:
-    """The body as a VARIANT, or SQL NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT, or SQL NULL when it is not one complete JSON text.
+
+    The parser stops after the first value, so the body is read as the first of two array elements:
+    text after its value then breaks the array or moves the second element.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+    whole = F.try_variant_get(pair, "$[1]", "string") == _END
+    return F.when(whole & F.try_variant_get(pair, "$[2]", "variant").isNull(), F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def get(v: Column, path: str) -> Column:
@@ -54,9 +63,6 @@ def as_array(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def is_array(v: Column) -> Column:
-    return F.coalesce(as_array(v).isNotNull(), F.lit(False))
-
 
 def scalar_type(v: Column) -> Column:
     """JSON type name of a value that is not an object: STRING, BIGINT, DECIMAL(p,s), BOOLEAN..."""

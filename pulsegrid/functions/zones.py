@@ -16,21 +16,10 @@ from pyspark.sql import functions as F
 
 from pulsegrid.schemas import DEFAULT_ZONE
 
-# IANA geographic areas whose Area/Location names count as region zones.
-REGION_AREAS = (
-    "Africa", "America", "Antarctica", "Arctic", "Asia",
-    "Atlantic", "Australia", "Europe", "Indian", "Pacific",
-)
-
 
 def region_zone_names() -> list[str]:
     """Region zone names of the installed zone database, plus UTC."""
-    names = {
-        z for z in zoneinfo.available_timezones()
-        if "/" in z and z.split("/", 1)[0] in REGION_AREAS
-    }
-    names.add("UTC")
-    return sorted(names)
+    return sorted({"UTC", *(z for z in zoneinfo.available_timezones() if "/" in z)})
 
 
 def zone_table(spark: SparkSession) -> DataFrame:
@@ -40,7 +29,8 @@ def zone_table(spark: SparkSession) -> DataFrame:
 
 
 def zone_key(tz: Column) -> Column:
-    return F.lower(F.trim(tz))
+    """The entry in lower case without outer white space of any kind."""
+    return F.lower(F.regexp_replace(tz, r"(?U)^\s+|\s+$", ""))
 
 
 def resolve_zones(members: DataFrame, tz_col: str = "tz", default: str = DEFAULT_ZONE) -> DataFrame:

@@ -20,6 +20,7 @@ from pulsegrid.schemas import PULL_KEY
 
 RESPONSE_COLS = ("response_id", "user_id", "feed", "pulled_at", "landed_at", "request_date", "http_status")
 SKIPPED = ("missing_date", "missing_value", "uncoercible")
+EPOCH_RANGE = (-62_135_596_800, 253_402_300_799)  # seconds of the years 1 to 9999
 SERIES_KEY = {"steps": "activities-steps", "heart": "activities-heart"}
 
 
@@ -173,13 +174,14 @@ def _group(g: Column, gi: Column) -> Column:
     status = (
         F.when(~V.is_object(g), "group_not_object")
         .when(V.is_falsy(date_v), "undated")
+        .when(epoch.isNotNull() & ~epoch.between(*EPOCH_RANGE), "date_out_of_range")
         .when(ms_v.isNotNull() & ms.isNull(), "measures_not_array")
         .otherwise("ok")
     )
     return F.struct(
         gi.cast("int").alias("group_pos"),
         status.alias("status"),
-        F.timestamp_seconds(epoch).alias("measured_at"),
+        F.timestamp_seconds(F.when(epoch.between(*EPOCH_RANGE), epoch)).alias("measured_at"),
         F.try_variant_get(g, "$.grpid", "bigint").alias("grpid"),
         F.try_variant_get(g, "$.attrib", "int").alias("attrib"),
         F.try_variant_get(g, "$.category", "int").alias("category"),
@@ -216,29 +218,15 @@ def parse_weight(responses: DataFrame) -> DataFrame:
         (F.col("_grps_bad"), "measuregrps_not_array"),
         (_any_status(groups, ("group_not_object",)), "group_not_object"),
         (_any_status(groups, ("measures_not_array",)), "measures_not_array"),
+        (_any_status(groups, ("date_out_of_range",)), "date_out_of_range"),
         (bad_measure, "bad_measure"),
     ])
     return stage1.select(*RESPONSE_COLS, "transport_failed", error.alias("content_error"), "groups", "n_groups")
 
 
-def spread(responses: DataFrame) -> DataFrame:
-    """Spread a small landing set over every core before parsing.
-
-    A large landing table already scans as many more splits than there are
-    cores and is left alone; only a scan with fewer partitions than the
-    default parallelism (a few files, few row groups) is hash-partitioned by
-    response_id, which also keeps landed copies together.
-    """
-    spark = responses.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < cores:
-        return responses.repartition(cores, "response_id")
-    return responses
-
-
 def parse_feed(responses: DataFrame, feed: str) -> DataFrame:
     """Parse one feed's responses; the feed filter is applied here and pushed to the scan."""
-    r = spread(responses.where(F.col("feed") == feed))
+    r = responses.where(F.col("feed") == feed)
     if feed in SERIES_KEY:
         return parse_daily(r, feed)
     if feed == "sleep":

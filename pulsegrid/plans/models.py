@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.plans.common import stored
 from pulsegrid.plans.trends import weekly_summary
+from pulsegrid.session import Staging
 
 
 def _window_median(values: str, w: Window) -> tuple[Column, Column]:
@@ -98,19 +99,18 @@ def activity_clusters(spark: SparkSession, data_dir: str, k: int = 4, seed: int
     """Group members into ``k`` activity profiles with k-means on standardised weekly patterns.
 
     Missing feeds are filled with the population mean before scaling, so a
-    member without a scale or tracker still gets a profile.
+    member without a scale or tracker still gets a profile; a feed that nobody
+    has counts as zero. Fewer distinct profiles than ``k`` leave clusters unused.
     """
-    prof = member_profiles(spark, data_dir)
-    n = prof.count()
-    clusters = max(1, min(k, n))
+    prof = Staging(spark, "profiles").write(member_profiles(spark, data_dir), "profiles")
+    means = prof.agg(*(F.avg(c).alias(c) for c in PROFILE_FEATURES)).first()
+    filled = prof.withColumns({f"{c}_f": F.coalesce(c, F.lit(means[c] or 0.0)) for c in PROFILE_FEATURES})
     pipe = Pipeline(stages=[
-        Imputer(inputCols=list(PROFILE_FEATURES), outputCols=[f"{c}_f" for c in PROFILE_FEATURES]),
         VectorAssembler(inputCols=[f"{c}_f" for c in PROFILE_FEATURES], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True),
-        KMeans(featuresCol="_x", predictionCol="cluster", k=clusters, seed=seed),
+        KMeans(featuresCol="_x", predictionCol="cluster", k=k, seed=seed),
     ])
-    model = pipe.fit(prof)
-    return model.transform(prof).select("user_id", F.col("cluster").cast("int").alias("cluster"),
+    return pipe.fit(filled).transform(filled).select("user_id", F.col("cluster").cast("int").alias("cluster"),
                                         *PROFILE_FEATURES)
 
 

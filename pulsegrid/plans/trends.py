@@ -139,12 +139,7 @@ def weight_rolling_7d(spark: SparkSession, data_dir: str) -> DataFrame:
 def _smooth(alpha: float):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
-        trend = []
-        prev = None
-        for w in pdf["weight_kg"].to_numpy():
-            prev = w if prev is None else prev + alpha * (w - prev)
-            trend.append(prev)
-        pdf["trend"] = trend
+        pdf["trend"] = pdf["weight_kg"].ewm(alpha=alpha, adjust=False).mean()
         pdf["deviation"] = pdf["weight_kg"] - pdf["trend"]
         return pdf[["user_id", "date", "weight_kg", "trend", "deviation"]]
     return run

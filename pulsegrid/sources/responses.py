@@ -18,10 +18,6 @@ def read_members(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(MEMBERS_SCHEMA).parquet(path)
 
 
-def for_feed(responses: DataFrame, feed: str) -> DataFrame:
-    """Responses of one feed; the filter reaches the Parquet scan."""
-    return responses.where(F.col("feed") == feed)
-
 
 def dedupe(responses: DataFrame) -> DataFrame:
     """One row per response_id.

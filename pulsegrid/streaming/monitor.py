@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulsegrid.functions.time import utc_date, utc_hour
 from pulsegrid.schemas import RESPONSES_SCHEMA
@@ -11,25 +12,35 @@ from pulsegrid.session import prepare_writes
 from pulsegrid.streaming.ledger import _in, _months
 from pulsegrid.streaming.source import landed_stream, run_batches
 
+_BY_DAY = T.StructType([*RESPONSES_SCHEMA, T.StructField("day", T.StringType())])
+
 
 def stream_dedupe(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
-                  delay: str = "1 hour", files_per_batch: int = 2) -> DataFrame:
-    """Append each landed response once to the table at ``out_path``.
+                  files_per_batch: int = 2) -> DataFrame:
+    """Append each landed response once to the table at ``out_path``, however late or often it lands.
 
-    Copies are identical rows, so they share landed_at: keying the streaming
-    de-duplication on (response_id, landed_at) with a watermark on landed_at
-    lets the state store forget ids once the stream has moved past them,
-    keeping its state bounded however long the stream runs.
+    Copies are identical rows, so they share landed_at. The table is partitioned
+    by landing day, and a batch is compared with the ids of its own days only:
+    nothing is forgotten, no state grows, and a repeated batch adds nothing.
     """
+    day = F.coalesce(F.date_format(utc_date(F.col("landed_at")), "yyyy-MM-dd"), F.lit("none"))
+
+    def written() -> DataFrame:
+        return spark.read.schema(_BY_DAY).parquet(out_path)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        prepare_writes(spark)
+        new = batch.dropDuplicates(["response_id"]).withColumn("day", day)
+        days = _months(new, "day")
+        if days:
+            known = written().where(_in("day", days)).select("response_id")
+            new.join(known, "response_id", "left_anti").write.mode("append").partitionBy("day").parquet(out_path)
+
     prepare_writes(spark)
-    stream = (landed_stream(spark, landing_dir, files_per_batch)
-              .withWatermark("landed_at", delay)
-              .dropDuplicates(["response_id", "landed_at"]))
-    q = (stream.writeStream.format("parquet").option("path", out_path)
-         .option("checkpointLocation", checkpoint).outputMode("append")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    return spark.read.schema(RESPONSES_SCHEMA).parquet(out_path)
+    empty = spark.createDataFrame([], _BY_DAY)
+    empty.write.mode("append").partitionBy("day").parquet(out_path)  # so that the first batch finds a table
+    run_batches(landed_stream(spark, landing_dir, files_per_batch), checkpoint, apply)
+    return written().drop("day")
 
 
 def stream_pull_monitor(spark: SparkSession, landing_dir: str, work_dir: str,
