@@ -8,7 +8,7 @@ code generation, never a Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
@@ -23,15 +23,17 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _END = "end of body"
 
 
-def parse(body: Column) -> Column:
-    """The body as a VARIANT, or SQL NULL when it is not one complete JSON text.
+def with_json(rows: DataFrame) -> DataFrame:
+    """`rows` with `json`: the column body as a VARIANT, or SQL NULL when it is not one complete JSON text.
 
     The parser stops after the first value, so the body is read as the first of two array elements:
-    text after its value then breaks the array or moves the second element.
+    text after its value then breaks the array or moves the second element. Each step is a column of
+    its own, so a body is parsed once however often its JSON is used.
     """
-    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
-    whole = F.try_variant_get(pair, "$[1]", "string") == _END
-    return F.when(whole & F.try_variant_get(pair, "$[2]", "variant").isNull(), F.try_variant_get(pair, "$[0]", "variant"))
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END}"]')))
+    whole = (F.try_variant_get("_pair", "$[1]", "string") == _END) & F.try_variant_get("_pair", "$[2]", "variant").isNull()
+    return (rows.withColumn("_pair", pair)
+            .withColumn("json", F.when(whole, F.try_variant_get("_pair", "$[0]", "variant"))).drop("_pair"))
 
 
 def get(v: Column, path: str) -> Column:

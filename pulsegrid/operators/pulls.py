@@ -73,10 +73,10 @@ def daily_item(x: Column, i: Column, feed: str) -> Column:
 def parse_daily(responses: DataFrame, feed: str) -> DataFrame:
     """Steps or heart responses parsed to (columns, transport_failed, content_error, items)."""
     key = SERIES_KEY[feed]
-    v = V.parse(F.col("body"))
+    v = F.col("json")
     series = V.get(v, f'$["{key}"]')
     arr = V.as_array(series)
-    stage1 = responses.select(
+    stage1 = V.with_json(responses).select(
         *RESPONSE_COLS,
         transport_failed(feed).alias("transport_failed"),
         V.is_object(v).alias("_obj"),
@@ -113,7 +113,7 @@ def parse_sleep(responses: DataFrame) -> DataFrame:
     null before coercion; otherwise a struct of the seven measures, each NULL
     when it cannot be coerced.
     """
-    v = V.parse(F.col("body"))
+    v = F.col("json")
     summary = V.get(v, "$.summary")
     stages = V.get(v, "$.summary.stages")
     raw = {name: V.get(v, path) for name, path in SLEEP_FIELDS}
@@ -122,7 +122,7 @@ def parse_sleep(responses: DataFrame) -> DataFrame:
     overflow = None
     for _, (_, ov) in coerced.items():
         overflow = ov if overflow is None else (overflow | ov)
-    stage1 = responses.select(
+    stage1 = V.with_json(responses).select(
         *RESPONSE_COLS,
         transport_failed("sleep").alias("transport_failed"),
         V.is_object(v).alias("_obj"),
@@ -191,11 +191,11 @@ def _group(g: Column, gi: Column) -> Column:
 
 def parse_weight(responses: DataFrame) -> DataFrame:
     """Weight responses parsed to (columns, transport_failed, content_error, groups, n_groups)."""
-    v = V.parse(F.col("body"))
+    v = F.col("json")
     status = V.get(v, "$.status")
     grps_v = V.get(v, "$.body.measuregrps")
     grps = V.as_array(grps_v)
-    stage1 = responses.select(
+    stage1 = V.with_json(responses).select(
         *RESPONSE_COLS,
         transport_failed("weight").alias("transport_failed"),
         V.is_object(v).alias("_obj"),

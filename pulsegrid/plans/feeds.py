@@ -80,8 +80,8 @@ def latest_pull_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lenient_int(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every object item of every steps body with its value coerced leniently (all statuses)."""
-    r = dedupe(responses(spark, data_dir).where(F.col("feed") == "steps"))
-    v = V.parse(F.col("body"))
+    r = V.with_json(dedupe(responses(spark, data_dir).where(F.col("feed") == "steps")))
+    v = F.col("json")
     arr = V.as_array(V.get(v, '$["activities-steps"]'))
     items = r.select("response_id", V.is_object(v).alias("_obj"), arr.alias("_arr")).where(
         F.col("_obj") & F.col("_arr").isNotNull())
@@ -95,8 +95,8 @@ def lenient_int(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_measure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Physical value of every well-formed scale measure (all statuses and types)."""
-    r = dedupe(responses(spark, data_dir).where(F.col("feed") == "weight"))
-    v = V.parse(F.col("body"))
+    r = V.with_json(dedupe(responses(spark, data_dir).where(F.col("feed") == "weight")))
+    v = F.col("json")
     grps = V.as_array(V.get(v, "$.body.measuregrps"))
     g = r.select("response_id", V.is_object(v).alias("_obj"), grps.alias("_grps")).where(
         F.col("_obj") & F.col("_grps").isNotNull()

@@ -31,9 +31,9 @@ def dedupe(responses: DataFrame) -> DataFrame:
 def scan(responses: DataFrame) -> DataFrame:
     """Per distinct response: the stored columns plus whether the body is JSON and its length."""
     body = F.col("body")
-    return dedupe(responses).select(
+    return V.with_json(dedupe(responses)).select(
         "response_id", "user_id", "feed", "pulled_at", "landed_at", "request_date", "http_status",
-        F.when(body.isNotNull(), V.parse(body).isNotNull()).alias("is_json"),
+        F.when(body.isNotNull(), F.col("json").isNotNull()).alias("is_json"),
         F.char_length(body).alias("body_chars"),
     )
 

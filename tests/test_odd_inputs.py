@@ -21,7 +21,7 @@ def test_a_body_is_one_complete_json_text(spark):
     cases = {'{"a":1}': True, ' [1, 2] ': True, "null": True, '"x"': True, "7": True, "": False, "{": False,
              '{"a":1} xyz': False, '{"a":1}<html>': False, "1, 2": False, "1] junk": False, "[1] [2]": False, "] [": False}
     rows = spark.createDataFrame([(b,) for b in cases], "body string")
-    assert {r.body: r.ok for r in rows.select("body", V.parse(rows.body).isNotNull().alias("ok")).collect()} == cases
+    assert {r.body: r.ok for r in V.with_json(rows).selectExpr("body", "json is not null ok").collect()} == cases
 
 
 def test_an_absurd_date_fails_only_its_own_pull(spark):
