@@ -7,8 +7,8 @@ the tasks of the current step:
 1. parse the feed's responses once and stage the compact parsed rows;
 2. quarantine the failed pulls with their reason;
 3. build the batch from the good pulls and stage it;
-4. rewrite only the months the batch touches: stored rows of those months
-   whose key is not in the batch, plus the batch (dynamic partition overwrite);
+4. write new versions of only the months the batch touches: stored rows of those
+   months whose key is not in the batch, plus the batch;
 5. report the batch rows, the final table rows and, for weight, the groups.
 """
 

@@ -3,13 +3,21 @@
 A table lives in one directory partitioned by ``month`` (``yyyy-MM`` of the
 row's date, or of the UTC date of ``measured_at`` for weigh-ins; rows with a
 null date go to a partition of their own). A row and its replacement always
-share a month, so an upsert rewrites only the months its batch touches, with
-dynamic partition overwrite; every other month keeps its files.
+share a month, so an upsert writes only the months its batch touches, each as
+a new ``version``; every other month keeps its files.
+
+A write takes effect when its months and version are appended, in one small
+file, to the list beside the table (``<path>-commits``). Until then readers see
+the earlier versions, so a write may stop at any point. Earlier versions stay
+on disk. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -19,6 +27,8 @@ from pulsegrid.schemas import TableDef
 from pulsegrid.session import prepare_writes
 
 MONTH = "month"
+COMMITS = "month string, version string, filled boolean"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def month_of(tdef: TableDef) -> Column:
@@ -37,14 +47,28 @@ def _stored_schema(tdef: TableDef) -> T.StructType:
     return T.StructType(tdef.schema.fields + [T.StructField(MONTH, T.StringType())])
 
 
-def read_partitioned(spark: SparkSession, path: str, tdef: TableDef) -> DataFrame | None:
-    """The stored table with its ``month`` column, or None when the path does not exist."""
+def _committed(spark: SparkSession, path: str) -> dict[str | None, Row]:
+    """Each month's newest version, and whether it holds rows; empty when nothing was ever committed."""
     try:
-        return spark.read.schema(_stored_schema(tdef)).parquet(path)
+        commits = spark.read.schema(COMMITS).parquet(f"{path}-commits")
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-            return None
+            return {}
         raise
+    newest = commits.groupBy(MONTH).agg(F.max(F.struct("version", "filled")).alias("newest"))
+    return {r[MONTH]: r.newest for r in newest.collect()}
+
+
+def read_partitioned(spark: SparkSession, path: str, tdef: TableDef) -> DataFrame | None:
+    """The stored table with its ``month`` column, or None when no write to the path has completed."""
+    committed = _committed(spark, path)
+    if not committed:
+        return None
+    folders = [f"{path}/{MONTH}={NULL_PARTITION if month is None else month}/version={at.version}"
+               for month, at in committed.items() if at.filled]
+    if not folders:
+        return spark.createDataFrame([], _stored_schema(tdef))
+    return spark.read.schema(_stored_schema(tdef)).option("basePath", path).parquet(*folders).drop("version")
 
 
 def read_table(spark: SparkSession, path: str, tdef: TableDef) -> DataFrame:
@@ -87,23 +111,39 @@ def conform(df: DataFrame, tdef: TableDef) -> DataFrame:
     ])
 
 
-def write_table(df: DataFrame, path: str, tdef: TableDef) -> None:
-    """Write rows into the table, replacing only the months present in ``df``.
+def write_table(df: DataFrame, path: str, tdef: TableDef, months: Iterable[str | None] = ()) -> None:
+    """Write rows into the table, replacing the months present in ``df`` and those in ``months``.
 
-    Rows are range-partitioned on (month, key) so each file covers a
-    contiguous key range, and sorted by key within each file, which keeps the
-    Parquet min/max statistics selective for key lookups.
+    A month of ``months`` that has no row in ``df`` becomes empty. Rows are
+    range-partitioned on (month, key) so each file covers a contiguous key
+    range, and sorted by key within each file, which keeps the Parquet min/max
+    statistics selective for key lookups.
     """
-    prepare_writes(df.sparkSession)
+    spark = df.sparkSession
+    prepare_writes(spark)
     keys = list(tdef.keys)
-    out = (
-        df.select(*tdef.names)
+    committed = _committed(spark, path)
+    number = max((int(at.version.split("-")[0]) for at in committed.values()), default=0) + 1
+    version = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+    (df.select(*tdef.names)
         .withColumn(MONTH, month_of(tdef))
         .repartitionByRange(MONTH, *keys)
         .sortWithinPartitions(MONTH, *keys)
-    )
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH).parquet(path))
+        .withColumn("version", F.lit(version))
+        .write.mode("append").partitionBy(MONTH, "version").parquet(path))
+    try:
+        written = (spark.read.schema(_stored_schema(tdef)).option("basePath", path)
+                   .parquet(f"{path}/{MONTH}=*/version={version}"))
+        filled = {r[0] for r in written.select(MONTH).distinct().collect()}
+    except AnalysisException as exc:  # no row, so no folder
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        filled = set()
+    entries = [(m, version, m in filled) for m in filled | set(months)]
+    if not entries and not committed:
+        entries = [(None, version, False)]  # a new table without rows
+    if entries:
+        spark.createDataFrame(entries, COMMITS).coalesce(1).write.mode("append").parquet(f"{path}-commits")
 
 
 def adopt_table(spark: SparkSession, flat_path: str, tdef: TableDef, path: str) -> DataFrame:

@@ -194,8 +194,7 @@ def test_load_writes_only_touched_months_and_reruns_idempotently(spark, folder,
     assert sorted(result.months) == ["2024-01", "2024-02"]
     assert (result.batch_rows, result.total_rows) == (2, 4)
     table_dir = result.table.inputFiles()[0].split("/month=")[0].replace("file:", "")
-    untouched = [f for f in os.listdir(f"{table_dir}/month=2023-11") if f.endswith(".parquet")]
-    assert untouched, "the untouched month keeps its files"
+    assert len(os.listdir(f"{table_dir}/month=2023-11")) == 1, "the untouched month keeps its version"
     rows = sorted((x.user_id, x.date, x.steps) for x in result.table.collect())
     assert rows == [(U, d("2023-11-05"), 1), (U, d("2024-01-31"), 10), (U, d("2024-02-01"), 20),
                     (U + 1, d("2024-01-15"), 3)]
