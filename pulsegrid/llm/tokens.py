@@ -1,22 +1,27 @@
 """Token ids of whole texts inside Spark tasks, as packed little-endian 32-bit integers.
 
-A byte-level BPE tokenizer cuts a text at every single space between two other characters, so the
-pieces between such cuts are encoded once each and remembered. Ids equal those of the whole text.
+A byte-level BPE tokenizer never merges across a change from letters or digits to punctuation, nor into
+the space before a word, so the pieces between such cuts are encoded once each and remembered. Ids equal
+those of the whole text.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
+from itertools import islice
 
-import numpy as np
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-CUT = re.compile(r"(?<=\S)(?= \S)")
-REMEMBERED = 300_000
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: A plain word up to white space or common punctuation, anything else up to white space, or white space.
+PIECE = re.compile(r" ?[0-9A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \n.,;:!?|&*#$%<>()]|\Z)"
+                   rf"| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+REMEMBERED = 400_000
 BATCH_CHARS = 1_000_000
 
 
@@ -36,7 +41,7 @@ def load_tokenizer(name: str) -> Tokenizer:
 
 
 def pack(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 def in_slices(texts: list[str | None]) -> Iterator[list[str]]:
@@ -60,17 +65,16 @@ class PieceEncoder:
         self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [[text] if any(s in text for s in self.special) else CUT.split(text) for text in texts]
+        cut = [[text] if any(s in text for s in self.special) else PIECE.findall(text) for text in texts]
         pieces = set().union(*cut)
+        if len(self.known) + len(pieces) > REMEMBERED:  # the commonest pieces were met first
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
         new = list(pieces - self.known.keys())
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known, new = {}, list(pieces)
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.known.update(zip(new, (pack(e.ids) for e in encoded), strict=True))
         out = [b"".join(map(self.known.__getitem__, p)) for p in cut]
-        for piece in new:
-            if len(piece) > 100:  # long pieces seldom come again
-                del self.known[piece]
+        for piece in [p for p in new if len(p) > 100]:  # long pieces seldom come again
+            del self.known[piece]
         return out
 
 

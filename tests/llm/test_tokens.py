@@ -1,13 +1,14 @@
 """Token operators against the tokenizer library run on whole texts."""
 
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from pulsegrid.llm import lexicon, packing, token_counts, token_files
+from pulsegrid.llm import lexicon, packing, token_counts, token_files, tokens
 
 from .conftest import TEXTS
 
@@ -45,6 +46,15 @@ def test_lexicon_round_trip_equals_the_library(spark, docs, words):
     assert sorted(((r.doc_id, r.n_tokens, bytes(r.tokens), r.decoded) for r in got), key=key) == sorted(want, key=key)
 
 
+def test_pieces_encode_like_whole_texts():
+    tokenizer, pick = Tokenizer.from_file(BYTE), random.Random(5)
+    parts = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u3000", "\u200b", "\0", "a", "Zé", "ª", "×", "1", "²", "中", "\u0301",
+             "'", "s", "'ve", ".", ",", "!", "_", "-", "™", "😀", "(", "|", "&", "<|endoftext|>", " the"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(20_000)]
+    want = [tokens.pack(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    assert tokens.PieceEncoder(tokenizer).encode(texts) == want
+
+
 def test_token_files_hold_all_documents_in_order(spark, docs, tmp_path):
     token_files.write_token_files(spark, docs, str(tmp_path / "t"), BYTE, 2)
     rows = token_files.read_token_files(spark, str(tmp_path / "t")).orderBy("start").collect()
