@@ -13,7 +13,7 @@ from pulsegrid.operators.merge import latest_pull_rows
 from pulsegrid.operators.pulls import failed_pulls, good_responses, parse_feed
 from pulsegrid.plans.common import responses
 from pulsegrid.schemas import FEEDS, PULL_KEY, SLEEP
-from pulsegrid.session import new_work_dir, prepare_writes
+from pulsegrid.session import new_work_dir, with_writer_settings
 from pulsegrid.sources.responses import dedupe
 
 
@@ -51,18 +51,18 @@ def all_failed_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [failed_pulls(parse_feed(r, f)) for f in FEEDS])
 
 
+@with_writer_settings
 def reject_failed_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pull to be voided whole, written to a rejects table and read back."""
-    prepare_writes(spark)
     out = f"{new_work_dir(spark, 'rejects')}/rejects"
     all_failed_pulls(spark, data_dir).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(
         "user_id", "feed", "pulled_at", "responses", "transport_failed", "content_failed")
 
 
+@with_writer_settings
 def dropped_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Steps and heart items that good pulls skip, quarantined with the reason."""
-    prepare_writes(spark)
     r = responses(spark, data_dir)
     skipped = reduce(DataFrame.unionByName, [
         X.skipped_items(good_responses(parse_feed(r, f))) for f in ("steps", "heart")

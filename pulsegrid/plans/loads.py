@@ -9,7 +9,7 @@ the tasks of the current step:
 3. build the batch from the good pulls and stage it;
 4. write new versions of only the months the batch touches: stored rows of those
    months whose key is not in the batch, plus the batch;
-5. report the batch rows, the final table rows and, for weight, the groups.
+5. write a report beside the rejects: the batch rows, the final table rows and, for weight, the groups.
 """
 
 from __future__ import annotations
@@ -24,11 +24,13 @@ from pulsegrid.operators.merge import latest_pull_rows, newest_pull_rows, stamp,
 from pulsegrid.operators.pulls import failed_pulls, good_responses, parse_feed
 from pulsegrid.plans.common import path, responses
 from pulsegrid.schemas import STORED_FILES, TABLES
-from pulsegrid.session import new_work_dir, prepare_writes
+from pulsegrid.session import new_work_dir, with_writer_settings
 from pulsegrid.sources.tables import (
     MONTH, adopt_table, empty_table, month_of, read_partitioned, read_table, write_table,
 )
 
+REPORT = "feed string, batch_rows long, total_rows long, groups long"
+
 
 class FailedPullError(RuntimeError):
     """Raised by a strict load when any pull of the batch failed."""
@@ -39,6 +41,7 @@ class LoadResult:
     feed: str
     table: DataFrame
     rejects: DataFrame
+    report: DataFrame
     batch_rows: int
     total_rows: int
     groups: int | None
@@ -63,6 +66,7 @@ def select_batch(good: DataFrame, feed: str, per: str = "key", stamp_at: Column
     return stamp(chosen, tdef.names, stamp_at)
 
 
+@with_writer_settings
 def load_feed(
     spark: SparkSession,
     landed: DataFrame,
@@ -79,7 +83,6 @@ def load_feed(
     ``on_error="fail"`` raises before anything is written when any pull failed.
     ``stamp_at`` overrides the ``ingested_at`` stamp (the pull time by default).
     """
-    prepare_writes(spark)
     tdef = TABLES[feed]
     stage = f"{work_dir}/{feed}"
 
@@ -115,7 +118,10 @@ def load_feed(
         write_table(upsert(stored, batch, tdef.keys), table_path, tdef)
 
     table = read_table(spark, table_path, tdef)
-    return LoadResult(feed, table, rejects, batch.count(), table.count(), groups, touched)
+    batch_rows, total_rows = batch.count(), table.count()
+    spark.createDataFrame([(feed, batch_rows, total_rows, groups)], REPORT).write.mode("overwrite").parquet(f"{stage}/report")
+    report = spark.read.schema(REPORT).parquet(f"{stage}/report")
+    return LoadResult(feed, table, rejects, report, batch_rows, total_rows, groups, touched)
 
 
 def ingest(spark: SparkSession, data_dir: str, feed: str, per: str = "key",

@@ -11,22 +11,15 @@ from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulsegrid.operators.daily import daily_health
 from pulsegrid.plans.common import stored
-from pulsegrid.plans.trends import weekly_summary
+from pulsegrid.plans.trends import surrounding_days, weekly_summary
 from pulsegrid.session import Staging
 
 
-def _window_median(values: str, w: Window) -> tuple[Column, Column]:
-    vals = F.array_sort(F.filter(F.collect_list(values).over(w), lambda x: x.isNotNull()))
-    n = F.array_size(vals)
-    lo = F.element_at(vals, F.floor((n + 1) / 2).cast("int"))
-    hi = F.element_at(vals, F.floor(n / 2 + 1).cast("int"))
-    return F.when(n > 0, (lo + hi) / 2), n
-
-
 def household_reading_split(spark: SparkSession, data_dir: str, half_window_days: int = 15,
                             limit: float = 0.10) -> DataFrame:
     """Label each weigh-in as the member's own or another household member's.
@@ -38,15 +31,15 @@ def household_reading_split(spark: SparkSession, data_dir: str, half_window_days
     labels every reading against that. Only readings with ``own`` true should
     feed the daily view.
     """
-    w0 = stored(spark, data_dir, "weight").withColumn("_us", F.unix_micros("measured_at"))
-    span = half_window_days * 86_400 * 1_000_000
-    w = Window.partitionBy("user_id").orderBy("_us").rangeBetween(-span, span)
-    first, _ = _window_median("weight_kg", w)
-    p1 = w0.withColumn("_ref1", first)
-    p1 = p1.withColumn("_own1", F.abs(F.col("weight_kg") - F.col("_ref1")) <= limit * F.col("_ref1"))
-    second, n = _window_median("_kept", w)
-    p2 = p1.withColumn("_kept", F.when(F.col("_own1"), F.col("weight_kg"))).select(
-        "*", second.alias("reference_kg"), n.cast("int").alias("own_readings"))
+    readings, window, own = surrounding_days(
+        stored(spark, data_dir, "weight").select("user_id", "measured_at", "weight_kg", "grpid"), half_window_days)
+    near = F.abs(F.col("weight_kg") - F.col("_ref1")) <= limit * F.col("_ref1")
+    p1 = (readings.select("*", own.alias("_own"), F.percentile("weight_kg", F.lit(0.5)).over(window).alias("_ref1"))
+          .where("_own").drop("_own", "_us", "_stretch").withColumn("_kept", F.when(near, F.col("weight_kg"))))
+    readings, window, own = surrounding_days(p1, half_window_days)
+    p2 = readings.select(
+        "*", own.alias("_own"), F.percentile("_kept", F.lit(0.5)).over(window).alias("reference_kg"),
+        F.count("_kept").over(window).cast("int").alias("own_readings")).where("_own")
     ref = F.coalesce(F.col("reference_kg"), F.col("_ref1"))
     return p2.select(
         "user_id", "measured_at", "weight_kg", "grpid",
@@ -56,6 +49,13 @@ def household_reading_split(spark: SparkSession, data_dir: str, half_window_days
     )
 
 
+def daily_health_own_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily health view built from each member's own weigh-ins, without those of others on the same scale."""
+    return daily_health(
+        household_reading_split(spark, data_dir).where("own"), stored(spark, data_dir, "steps"),
+        stored(spark, data_dir, "heart"), stored(spark, data_dir, "sleep"))
+
+
 def missing_steps_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every calendar day of each member's steps history, with missing days estimated.
 

@@ -11,7 +11,7 @@ from pulsegrid.functions.time import epoch_seconds, month_start, utc_date
 from pulsegrid.operators.pulls import parse_feed, pull_verdicts
 from pulsegrid.plans.common import members, responses
 from pulsegrid.schemas import FEEDS
-from pulsegrid.session import new_work_dir, prepare_writes
+from pulsegrid.session import new_work_dir, with_writer_settings
 from pulsegrid.sources.responses import dedupe, scan, validation_problems
 
 
@@ -28,17 +28,17 @@ def response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan(responses(spark, data_dir))
 
 
+@with_writer_settings
 def dedupe_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses with landed copies removed, written as a table and read back."""
-    prepare_writes(spark)
     out = f"{new_work_dir(spark, 'dedupe')}/responses"
     dedupe(responses(spark, data_dir)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
+@with_writer_settings
 def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses breaking the landing schema, with every rule broken; clean ones are kept apart."""
-    prepare_writes(spark)
     out = f"{new_work_dir(spark, 'validate')}/responses"
     checked = validation_problems(responses(spark, data_dir)).withColumn(
         "quarantined", F.array_size("reasons") > 0)

@@ -16,7 +16,7 @@ from pulsegrid.plans.common import path, responses, stored
 from pulsegrid.plans.feeds import extract_steps
 from pulsegrid.plans.loads import load_feed, select_batch
 from pulsegrid.schemas import FEEDS, SLEEP, STEPS, STORED_FILES, TABLES
-from pulsegrid.session import new_work_dir, prepare_writes
+from pulsegrid.session import new_work_dir, with_writer_settings
 from pulsegrid.sources.tables import adopt_table, conform, read_table, write_table
 
 
@@ -132,6 +132,7 @@ def weight_source_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_id", "measured_at", "weight_kg", "grpid", "last_pulled_at")
 
 
+@with_writer_settings
 def refresh_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly run: load all four feeds into their tables, then publish the daily health view."""
     work = new_work_dir(spark, "refresh")
@@ -141,7 +142,6 @@ def refresh_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path = f"{work}/{feed}_table"
         adopt_table(spark, path(data_dir, STORED_FILES[feed]), TABLES[feed], table_path)
         tables[feed] = load_feed(spark, landed, feed, table_path, work).table
-    prepare_writes(spark)
     view_path = f"{work}/daily_health"
     daily_view(tables["weight"], tables["steps"], tables["heart"], tables["sleep"], ordered=False) \
         .write.mode("overwrite").parquet(view_path)

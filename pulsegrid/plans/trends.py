@@ -13,7 +13,7 @@ from functools import reduce
 
 import pandas as pd
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.time import local_date, month_start, week_start
@@ -209,22 +209,31 @@ def resting_hr_anomalies(spark: SparkSession, data_dir: str, window_days: int =
         "z", z).where(F.col("z") >= threshold)
 
 
+def surrounding_days(readings: DataFrame, days: int) -> tuple[DataFrame, Window, Column]:
+    """Readings (user_id, measured_at) for windows that reach `days` either side, split by time.
+
+    A member's history is cut into stretches of a few windows each, so one who weighs in all the time is
+    many groups. A reading is in each stretch where a window may reach it. Returns the readings, the window,
+    and the condition that holds once for each reading: in its own stretch, where its window is whole.
+    """
+    span = days * 86_400_000_000
+    width = 4 * span + 86_400_000_000
+    at = F.unix_micros("measured_at")
+    split = readings.withColumn("_us", at).withColumn(
+        "_stretch", F.explode_outer(F.sequence(F.floor((at - span) / width), F.floor((at + span) / width))))
+    window = Window.partitionBy("user_id", "_stretch").orderBy("_us").rangeBetween(-span, span)
+    return split, window, F.col("_stretch").eqNullSafe(F.floor(at / width))
+
+
 def weight_outliers(spark: SparkSession, data_dir: str, half_window_days: int = 15,
                     limit: float = 0.10) -> DataFrame:
     """Weigh-ins far from the median of the member's readings within the surrounding days."""
-    w0 = stored(spark, data_dir, "weight").withColumn("_us", F.unix_micros("measured_at"))
-    span = half_window_days * 86_400 * 1_000_000
-    w = Window.partitionBy("user_id").orderBy("_us").rangeBetween(-span, span)
-    # The frame holds one member's readings of 31 days; its sorted values give the exact median.
-    vals = F.array_sort(F.collect_list("weight_kg").over(w))
-    n = F.array_size(vals)
-    lo = F.element_at(vals, F.floor((n + 1) / 2).cast("int"))
-    hi = F.element_at(vals, F.floor(n / 2 + 1).cast("int"))
-    ref = w0.select(
-        "user_id", "measured_at", "weight_kg",
-        ((lo + hi) / 2).alias("reference_kg"),
-        n.cast("int").alias("window_rows"),
-    )
+    readings, window, own = surrounding_days(stored(spark, data_dir, "weight"), half_window_days)
+    ref = readings.select(
+        "user_id", "measured_at", "weight_kg", own.alias("_own"),
+        F.percentile("weight_kg", F.lit(0.5)).over(window).alias("reference_kg"),
+        F.count("weight_kg").over(window).cast("int").alias("window_rows"),
+    ).where("_own").drop("_own")
     dev = F.col("weight_kg") - F.col("reference_kg")
     return ref.where(F.abs(dev) > limit * F.col("reference_kg")).withColumn("deviation", dev)
 

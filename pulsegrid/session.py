@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,13 +57,30 @@ class Staging:
             self._made.remove(path)
 
 
-def prepare_writes(spark: SparkSession) -> None:
-    """Writer settings every table write relies on.
+#: Timestamps are written as microsecond instants (not INT96), a partitioned overwrite replaces only the
+#: partitions it has rows for, and partition values are read as the text they are.
+WRITER_SETTINGS = {
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+}
 
-    Timestamps are written as microsecond instants (not INT96), partition
-    overwrite replaces only the partitions a write touches, and partition
-    values are never type-inferred on read.
+
+def with_writer_settings(job: Callable) -> Callable:
+    """`job` under the writer settings, after which the session has its own again.
+
+    The job's first argument is the session, or a table of it.
     """
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    @wraps(job)
+    def run(first: SparkSession | DataFrame, *args, **kwargs):
+        conf = (first.sparkSession if isinstance(first, DataFrame) else first).conf
+        before = {name: conf.get(name, None) for name in WRITER_SETTINGS}
+        try:
+            for name, value in WRITER_SETTINGS.items():
+                conf.set(name, value)
+            return job(first, *args, **kwargs)
+        finally:
+            for name, value in before.items():
+                conf.unset(name) if value is None else conf.set(name, value)
+
+    return run

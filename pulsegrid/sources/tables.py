@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 
 from pulsegrid.functions.time import utc_date
 from pulsegrid.schemas import TableDef
-from pulsegrid.session import prepare_writes
+from pulsegrid.session import with_writer_settings
 
 MONTH = "month"
 COMMITS = "month string, version string, filled boolean"
@@ -111,6 +111,7 @@ def conform(df: DataFrame, tdef: TableDef) -> DataFrame:
     ])
 
 
+@with_writer_settings
 def write_table(df: DataFrame, path: str, tdef: TableDef, months: Iterable[str | None] = ()) -> None:
     """Write rows into the table, replacing the months present in ``df`` and those in ``months``.
 
@@ -120,7 +121,6 @@ def write_table(df: DataFrame, path: str, tdef: TableDef, months: Iterable[str |
     statistics selective for key lookups.
     """
     spark = df.sparkSession
-    prepare_writes(spark)
     keys = list(tdef.keys)
     committed = _committed(spark, path)
     number = max((int(at.version.split("-")[0]) for at in committed.values()), default=0) + 1

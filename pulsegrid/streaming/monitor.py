@@ -8,13 +8,14 @@ from pyspark.sql import types as T
 
 from pulsegrid.functions.time import utc_date, utc_hour
 from pulsegrid.schemas import RESPONSES_SCHEMA
-from pulsegrid.session import prepare_writes
+from pulsegrid.session import with_writer_settings
 from pulsegrid.streaming.ledger import _in, _months
 from pulsegrid.streaming.source import landed_stream, run_batches
 
 _BY_DAY = T.StructType([*RESPONSES_SCHEMA, T.StructField("day", T.StringType())])
 
 
+@with_writer_settings
 def stream_dedupe(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
                   files_per_batch: int = 2) -> DataFrame:
     """Append each landed response once to the table at ``out_path``, however late or often it lands.
@@ -29,20 +30,19 @@ def stream_dedupe(spark: SparkSession, landing_dir: str, out_path: str, checkpoi
         return spark.read.schema(_BY_DAY).parquet(out_path)
 
     def apply(batch: DataFrame, _: int) -> None:
-        prepare_writes(spark)
         new = batch.dropDuplicates(["response_id"]).withColumn("day", day)
         days = _months(new, "day")
         if days:
             known = written().where(_in("day", days)).select("response_id")
             new.join(known, "response_id", "left_anti").write.mode("append").partitionBy("day").parquet(out_path)
 
-    prepare_writes(spark)
     empty = spark.createDataFrame([], _BY_DAY)
     empty.write.mode("append").partitionBy("day").parquet(out_path)  # so that the first batch finds a table
     run_batches(landed_stream(spark, landing_dir, files_per_batch), checkpoint, apply)
     return written().drop("day")
 
 
+@with_writer_settings
 def stream_pull_monitor(spark: SparkSession, landing_dir: str, work_dir: str,
                         files_per_batch: int = 2) -> DataFrame:
     """Responses, transport errors and members per feed and UTC hour of pull time, kept current.
@@ -54,7 +54,6 @@ def stream_pull_monitor(spark: SparkSession, landing_dir: str, work_dir: str,
     facts_path, result_path = f"{work_dir}/facts", f"{work_dir}/monitor"
 
     def apply(batch: DataFrame, _: int) -> None:
-        prepare_writes(spark)
         facts = batch.select(
             "feed", utc_hour(F.col("pulled_at")).alias("window_start"), "response_id", "user_id",
             (F.col("http_status") != 200).alias("http_error"),

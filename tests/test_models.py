@@ -1,13 +1,15 @@
 """Model jobs: brute-force imputation, a made-up shared scale, held-out forecast accuracy."""
 
 import datetime as dt
+import random
+import statistics
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from pulsegrid.plans import models
+from pulsegrid.plans import models, trends
 from tests import brute
 from tests.fixtures import ts, write_folder
 from tests.helpers import assert_same_rows, data_dir, norm, spark_rows
@@ -55,6 +57,26 @@ def test_household_split_on_made_up_shared_scale(spark, tmp_path):
     out = models.household_reading_split(spark, folder).collect()
     assert all(r.own == (r.weight_kg > 70) for r in out)
     assert len(out) == len(rows)
+    view = models.daily_health_own_readings(spark, folder).collect()
+    assert len(view) == 40 and all(r.weight_kg > 70 for r in view), "the lighter person always weighs in last"
+
+
+def test_medians_of_surrounding_days_over_long_histories(spark, tmp_path):
+    rng, t0 = random.Random(3), ts("1969-06-01 00:00:00")
+    rows = [(1, t0 + dt.timedelta(hours=rng.randrange(24 * 500)), rng.choice([60.0, 70.0, 85.0, None]), i, 0, 1, t0) for i in range(400)]
+    rows += [(1, None, 70.0, 900, 0, 1, t0), (1, None, 90.0, 901, 0, 1, t0), (2, t0, 70.0, 902, 0, 1, t0), rows[5], rows[5]]
+    folder = write_folder(str(tmp_path / "data"), weight_log=rows)
+
+    def near(a, b):
+        return a[0] == b[0] and (a[1] is None) == (b[1] is None) and (a[1] is None or abs(a[1] - b[1]) <= dt.timedelta(days=15))
+
+    want = []
+    for row in rows:
+        weights = [r[2] for r in rows if near(row, r) and r[2] is not None]
+        if row[2] is not None and abs(row[2] - statistics.median(weights)) > 0.1 * statistics.median(weights):
+            want.append((row[0], row[2], statistics.median(weights), len(weights)))
+    got = trends.weight_outliers(spark, folder).select("user_id", "weight_kg", "reference_kg", "window_rows")
+    assert sorted(map(tuple, got.collect())) == sorted(want)
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.operators.merge import latest_pull_rows, upsert
 from pulsegrid.plans import daily, feeds, loads
+from pulsegrid.session import WRITER_SETTINGS
 from tests.fixtures import Responses, d, ts, write_folder
 
 U = 7
@@ -193,6 +194,8 @@ def test_load_writes_only_touched_months_and_reruns_idempotently(spark, folder,
     result = loads.ingest(spark, folder, "steps")
     assert sorted(result.months) == ["2024-01", "2024-02"]
     assert (result.batch_rows, result.total_rows) == (2, 4)
+    assert [tuple(x) for x in result.report.collect()] == [("steps", 2, 4, None)]
+    assert all(spark.conf.get(name, None) is None for name in WRITER_SETTINGS), "a load leaves no settings behind"
     table_dir = result.table.inputFiles()[0].split("/month=")[0].replace("file:", "")
     assert len(os.listdir(f"{table_dir}/month=2023-11")) == 1, "the untouched month keeps its version"
     rows = sorted((x.user_id, x.date, x.steps) for x in result.table.collect())
