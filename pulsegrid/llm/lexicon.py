@@ -17,7 +17,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.tokens import in_slices, load_tokenizer, pack, share_file
+from pulsegrid.llm.tokens import REMEMBERED, in_slices, load_tokenizer, pack, share_file
 
 LONGEST = 32
 WORDS = 50_000
@@ -113,25 +113,37 @@ def share_lexicon(spark: SparkSession, words: list[str], tokenizer_file: str) ->
     return share_file(spark, path)
 
 
+#: By tokenizer: the ids of words outside the lexicon, kept by the Python worker for its later tasks.
+_merged: dict[str, dict[str, bytes]] = {}
+
+
 def _coder(lexicon_name: str, tokenizer_name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(np.load(SparkFiles.get(lexicon_name), mmap_mode="r"))
         tokenizer = load_tokenizer(tokenizer_name)
         strings = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
 
-        def ids_of(pieces: list[str]) -> dict[str, bytes]:
-            numbers = lexicon.find([p.encode() for p in pieces])
-            known = {p: lexicon.packed_ids(n) for p, n in zip(pieces, numbers.tolist(), strict=True) if n >= 0}
-            unseen = [p for p in pieces if p not in known]
-            merged = tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-            return known | {p: pack(e.ids) for p, e in zip(unseen, merged, strict=True)}
+        merged = _merged.setdefault(tokenizer_name, {})
+
+        def ids_of(pieces: set[str]) -> dict[str, bytes]:
+            if len(merged) > REMEMBERED:
+                merged.clear()
+            known = {p: merged[p] for p in pieces & merged.keys()}
+            rest = list(pieces - known.keys())
+            numbers = lexicon.find([p.encode() for p in rest]).tolist()
+            known |= {p: lexicon.packed_ids(n) for p, n in zip(rest, numbers, strict=True) if n >= 0}
+            unseen = [p for p, n in zip(rest, numbers, strict=True) if n < 0]
+            encoded = tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
+            new = {p: pack(e.ids) for p, e in zip(unseen, encoded, strict=True)}
+            merged.update((p, ids) for p, ids in new.items() if len(p) <= 100)  # longer ones seldom come again
+            return known | new
 
         for batch in batches:
             at = 0
             for part in in_slices(batch.column("text").to_pylist()):
                 # The separators U+001C to U+001F are white space to Python, but symbols to the tokenizer.
                 cut = [[t] if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in part]
-                ids = ids_of(list(set().union(*cut)))
+                ids = ids_of(set().union(*cut))
                 tokens = [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
                 decoded = [" ".join(map(strings.__getitem__, np.frombuffer(t, "<u4").tolist())) for t in tokens]
                 yield pa.RecordBatch.from_arrays(
