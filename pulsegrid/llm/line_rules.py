@@ -34,35 +34,30 @@ def _repeated_words(found: Column) -> Column:
 def text_measures(docs: DataFrame) -> DataFrame:
     """Each row of `docs` (doc_id, text, source) with counts of its text, and its lines for comparison.
 
-    `lines` holds for each line with a word: a hash of its words in lower case, its number of words, and
-    a hash of its neighbours.
+    `lines` holds for each line with a word: a hash of its words in lower case, and its number of words.
     """
     text = F.coalesce("text", F.lit(""))
     bare = F.translate(text, " \t\n\x0b\f\r", "")
     lines = F.filter(F.split(text, "\n"), lambda x: F.translate(x, " \t\x0b\f\r", "") != "")
     hashed = F.transform(lines, lambda x: let(words(F.lower(x)), lambda w: F.struct(F.xxhash64(w).alias("line"), F.size(w).alias("words"))))
-    none = F.array(F.lit(None).cast("struct<line:bigint,words:int>"))
-    placed = let(hashed, lambda s: F.zip_with(
-        F.zip_with(s, F.concat(none, F.slice(s, 1, F.greatest(F.size(s) - 1, F.lit(0)))), lambda a, b: F.struct(a.alias("own"), b.line.alias("before"))),
-        F.slice(s, 2, F.size(s)), lambda a, b: F.struct(a.own.line.alias("line"), a.own.words.alias("words"), F.xxhash64(a.before, b.line).alias("place"))))
     counted = let(words(F.col("text")), lambda w: F.struct(F.size(w).cast("long").alias("n_words"),
                                                           _repeated_words(w).cast("long").alias("n_repeat_words")))
     return docs.select(
         "doc_id", F.xxhash64("text").alias("text_key"), F.col("source").alias("host"), counted.alias("counted"),
         F.char_length(bare).cast("long").alias("word_chars"),
         (F.char_length(text) - F.char_length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"), placed.alias("lines"),
+        (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"), hashed.alias("lines"),
     ).select("doc_id", "text_key", "host", "counted.*", "word_chars", "n_symbols", "n_dup_lines", "lines")
 
 
 def frequent_lines(measured: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:
     """(host, line) of lines that more than `limit` distinct documents of a host hold.
 
-    Documents count as one where the line has the same neighbours: copies of a text don't make its lines
-    boilerplate. Places are counted before lines, so a very common line is spread over many tasks.
+    Documents of the same text count as one: exact copies don't make each other's lines boilerplate. Each
+    line is first counted once a text, so a very common line is spread over many tasks.
     """
-    places = measured.select("host", F.explode("lines").alias("at")).select("host", "at.line", "at.place").distinct()
-    return places.groupBy("host", "line").count().where(F.col("count") > limit).select("host", "line")
+    held = measured.select("host", "text_key", F.explode("lines").alias("at")).select("host", "at.line", "text_key").distinct()
+    return held.groupBy("host", "line").count().where(F.col("count") > limit).select("host", "line")
 
 
 def judge_documents(spark: SparkSession, docs: DataFrame, limit: int = LINE_LIMIT) -> DataFrame:

@@ -89,6 +89,17 @@ def test_common_lines_deplete_documents(spark):
     assert kept == {*range(100, 103), *range(200, 230), 300}
 
 
+def test_common_lines_are_counted_by_document(spark):
+    footer = "read our terms of use before you go on\nall rights of this page are kept by us\nwrite to the desk for any other use"
+    rows = [(i, f"own words {i} of a page\n{footer}", "h") for i in range(11)]  # the footer's lines always have the same neighbours
+    chorus = "a line that one long song has again and again between its verses"
+    rows += [(50, "\n".join(f"{chorus}\nverse {i} {' '.join(f'v{i}x{k}' for k in range(9))}" for i in range(14)), "h")]
+    rows += [(60 + i, f"{footer}\nfew own words {i}", "small") for i in range(10)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    removed = {r.doc_id: r.n_removed for r in line_rules.judge_documents(spark, table).collect()}
+    assert removed == {**dict.fromkeys(range(11), len(footer.split())), 50: 0, **dict.fromkeys(range(60, 70), 0)}
+
+
 def test_next_text_follows_ids(spark, docs):
     rows = [(i * 7 % 101, f"text {i}") for i in range(101)]
     got = merkle.with_next_text(spark, spark.createDataFrame(rows, "doc_id long, text string"), blocks=9).collect()
