@@ -34,18 +34,23 @@ def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def join_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies: that of the smallest id, once if its row repeats."""
-    groups = Staging(spark, "near-copies").write(similar.similar_groups(spark, docs), "groups")
-    repeated = (groups.where("doc_id <=> component_id").groupBy("doc_id").agg(F.min("text_key").alias("text_key"), F.count("*").alias("rows")))
-    dropped = groups.where("not doc_id <=> component_id").select("doc_id", "text_key").union(
-        groups.join(repeated.withColumnsRenamed({"doc_id": "_id", "text_key": "_key"}), F.expr("doc_id <=> _id and text_key != _key"), "left_semi")
-        .where("doc_id <=> component_id").select("doc_id", "text_key"))
-    kept = _without(docs, dropped)
-    again = repeated.where("rows > 1").select(F.col("doc_id").alias("_id"))
+    """Keep one document of each group of near copies: that of the smallest id, once if its row repeats.
+
+    Groups go by text alone, so different texts under one id, or without any, all stay. Texts without words stay too.
+    """
+    staging = Staging(spark, "near-copies")
+    groups = staging.write(similar.similar_groups(spark, docs).where("component is not null"), "groups")
+    first = staging.write(
+        groups.groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("rows")).groupBy("component")
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "rows")).alias("first")).select("first.*"), "first")
+    named = first.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "rows")
+    kept = _without(docs, groups.join(named, F.expr("text_key = _key and doc_id <=> _id"), "left_anti"))
+    again = named.where("rows > 1")
     if again.isEmpty():
         return kept
-    once = kept.join(again, F.expr("doc_id <=> _id"), "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(again, F.expr("doc_id <=> _id"), "left_anti").unionByName(once)
+    repeats = F.expr("_key = xxhash64(text) and _id <=> doc_id")
+    once = kept.join(again, repeats, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(again, repeats, "left_anti").unionByName(once)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -115,11 +115,12 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def similar_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Group `docs` (doc_id, text) by links: doc_id, text_key, n_shingles, component_id for each row.
+    """Group `docs` (doc_id, text) by links: doc_id, text_key, n_shingles, component_id, component for each row.
 
     `component_id` is the smallest doc_id that a document reaches by links. Texts without a word link
     with nothing and keep their own id. Repeated ids and rows each give a row; a null id never names a
-    group that has another one. Other columns are ignored. `text_key` is the text's xxhash64.
+    group that has another one. Other columns are ignored. `text_key` is the text's xxhash64. `component`
+    names the group by its texts alone, whatever their ids; it is null for texts without a word.
 
     Signatures are shuffled once; those that only one set has end there. In each shared signature,
     the set that shares most signatures is compared with the rest, which joins nearly all of a group
@@ -174,11 +175,11 @@ def similar_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     whole = first.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = whole.join(joined.select("component").distinct(), "component", "left_semi").groupBy("component").agg(
         F.min("first").alias("component_first"))
-    named = whole.join(least, "component", "left").select("node", F.coalesce("component_first", "first").alias("component_id"))
+    named = whole.join(least, "component", "left").select("node", F.coalesce("component_first", "first").alias("component_id"), "component")
     members = described.select("doc_id", "text_key", "node", "n_shingles")
     result = staging.write(
         members.join(named, "node", "left")
-        .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")), "groups")
+        .select("doc_id", "text_key", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "component"), "groups")
     staging.clear(keep=(result,))
     return result
 

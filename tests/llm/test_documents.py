@@ -47,7 +47,7 @@ def varied_copies(seed):
 @pytest.mark.parametrize("seed", [1, 2])
 def test_similar_groups_equal_all_pairs(spark, seed):
     rows = varied_copies(seed)
-    got = similar.similar_groups(spark, spark.createDataFrame(rows, "doc_id long, text string")).drop("text_key").collect()
+    got = similar.similar_groups(spark, spark.createDataFrame(rows, "doc_id long, text string")).drop("text_key", "component").collect()
     assert sorted(map(tuple, got)) == sorted(brute_groups(rows))
 
 
@@ -179,3 +179,15 @@ def test_pipeline_stages_keep_columns(spark, docs, tmp_path):
         assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {1, 6, 7, 9, None}
     assert corpus_pipeline.run(spark, str(tmp_path)).count() >= 3
+
+
+def test_near_copies_are_told_by_text_not_by_id(spark):
+    import corpus_pipeline
+
+    texts = [" ".join(f"t{t}w{k}" for k in range(30)) for t in range(4)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, f"{texts[1]} more"), (7, texts[2]), (7, texts[3]), (7, texts[3]), (8, texts[3]),
+            (5, f"{texts[0]} more"), (None, ""), (None, None), (7, " "), (7, " ")]
+    kept = corpus_pipeline.join_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    wordless = [(None, ""), (None, None), (7, " "), (7, " ")]
+    assert Counter(map(tuple, kept)) - Counter([(None, texts[1]), (None, f"{texts[1]} more")]) == Counter([(5, f"{texts[0]} more"), (7, texts[2]), (7, texts[3]), *wordless])
+    assert len(kept) == 8
