@@ -151,6 +151,19 @@ def test_licenses_are_found_in_any_place(spark, docs, empty):
     assert licenses.find_licenses(spark, empty).isEmpty()
 
 
+def test_changed_licenses_are_hardly_ever_missed(spark):
+    draw, notices, rows = random.Random(7), {}, []
+    for n in range(20):  # made-up notices of 16 shingles
+        notices[f"n{n}"] = " ".join(f"n{n}w{k}" for k in range(20))
+        for i in range(150):
+            words = [f"w{draw.randrange(10**9)}" for _ in range(70)]
+            at = draw.randrange(50)
+            words[at : at + 17] = notices[f"n{n}"].split()[3:] if i % 2 else notices[f"n{n}"].split()[:17]
+            rows.append((len(rows), " ".join(words)))
+    found = licenses.find_licenses(spark, spark.createDataFrame(rows, "doc_id long, text string"), notices).count()
+    assert found >= 0.997 * len(rows)
+
+
 def test_classifier_on_held_out_documents(spark, docs, empty):
     draw = random.Random(8)
     rows, labels = [], []
