@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import random
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm.columns import let, shingle_hashes
+from pulsegrid.llm.license_notices import wordings
 
 #: Common licence statements, and the opening of notices that go with source files.
 NOTICES = {
@@ -45,14 +45,8 @@ def _orders(shingles: Column) -> Column:
 
 def _bands(orders: Column, start: Column, length: int, width: int) -> Column:
     """The least shingle of a window in each order; each is a band of its own. One is enough for one shingle."""
-    def least(order: Column) -> Column:
-        if length == 1:
-            return F.get(order, start - 1)
-        if length > 64:
-            return F.array_min(F.slice(order, start, length))
-        return F.least(*(F.get(order, start + (k - 1)) for k in range(length)))  # several times faster than a slice
-
-    return F.array(*(least(orders[b]) for b in range(BANDS if width > 1 else 1)))
+    return F.array(*(F.get(orders[b], start - 1) if length == 1 else F.array_min(F.slice(orders[b], start, length))
+                     for b in range(BANDS if width > 1 else 1)))
 
 
 def _size_classes(sizes: list[int]) -> dict[int, int]:
@@ -69,35 +63,38 @@ def find_licenses(spark: SparkSession, docs: DataFrame, notices: dict[str, str]
 
     Windows start every half template, so one of them covers a notice whole. Their likeness to a notice
     of which four fifths are there is at least 0.4, and one of 12 bands of one value then meets with a
-    chance above 0.997; a notice of one shingle is a window of its own.
+    chance above 0.997; a notice of one shingle is a window of its own. Shingles that no notice has are
+    left out first, and texts with too few others for a notice have no windows of its width.
+
+    Without `notices`, those of this module and of `license_notices` are looked for. Notices of one family
+    share most of their words, so a text can have rows for several; the right one has the largest containment.
     """
-    table = spark.createDataFrame(list((notices or NOTICES).items()), "license string, notice string")
+    table = spark.createDataFrame(list(notices.items()) if notices else [*NOTICES.items(), *wordings()], "license string, notice string")
     templates = [(r.license, r.template) for r in table.select(
         "license", F.array_distinct(shingle_hashes(_word_list(F.col("notice")))).alias("template")).collect() if r.template]
     classes = _size_classes([len(t) for _, t in templates])
     widths = sorted(set(classes.values()))
 
-    def of_width(width: int) -> DataFrame:
-        chosen = [(n, t, width) for n, t in templates if classes[len(t)] == width]
-        bands = let(_orders(F.col("template")), lambda o: _bands(o, F.lit(1), width, width))
-        return (spark.createDataFrame(chosen, "license string, template array<long>, width int")
-                .select("license", "template", "width", F.posexplode(bands).alias("band", "value")))
-
-    banded = reduce(DataFrame.union, map(of_width, widths))
-    known = [r.value for r in banded.select("value").distinct().collect()]
+    least = {w: min(n for n, of in classes.items() if of == w) for w in widths}
+    bands = let(_orders(F.col("template")), lambda o: F.array(*(F.array_min(o[b]) for b in range(BANDS))))
+    banded = (spark.createDataFrame([(n, t, classes[len(t)]) for n, t in templates], "license string, template array<long>, width int")
+              .select("license", "template", "width", F.posexplode(bands).alias("band", "value")).where("width > 1 or band = 0"))
+    known = ",".join(f"{h}L" if h > -(1 << 63) else "-9223372036854775807L - 1L" for h in sorted({h for _, t in templates for h in t}))
 
-    def windows(hashes: Column, orders: Column, width: int) -> Column:
-        """Windows that share a band with a template; each template of that width lies within one of all windows."""
+    def windows(hashes: Column, orders: Column, count: Column, width: int) -> Column:
+        """Windows with shingles of notices; each notice of that width lies within one of all windows."""
         step = -(-width // 2)
         length = width + step - 1
-        starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - width, F.lit(0)) + step, F.lit(step))
+        starts = F.when(count * 100 >= least[width] * CONTAINED_PERCENT, F.sequence(
+            F.lit(1), F.greatest(F.size(hashes) - width, F.lit(0)) + step, F.lit(step))).otherwise(F.array().cast("array<int>"))
         every = F.transform(starts, lambda at: F.struct(at.alias("at"), _bands(orders, at, length, width).alias("values")))
-        return F.transform(F.filter(every, lambda w: F.exists(w["values"], lambda v: v.isin(known))), lambda w: F.struct(
+        return F.transform(F.filter(every, lambda w: w["values"][0].isNotNull()), lambda w: F.struct(
             F.lit(width).alias("width"), (w["at"] - 1).alias("first_word"), F.slice(hashes, w["at"], length).alias("shingles"), w["values"].alias("values")))
 
-    met = let(shingle_hashes(_word_list(F.col("text"))), lambda h: F.when(F.size(h) > 0, let(
-        _orders(h), lambda o: F.concat(*(windows(h, o, w) for w in widths)))))
-    found = (docs.select("doc_id", F.explode(met).alias("w")).select("doc_id", "w.*")
+    hashed = docs.select("doc_id", shingle_hashes(_word_list(F.col("text"))).alias("hashes"))
+    met = let(F.expr(f"transform(hashes, h -> if(h in ({known}), h, null))"), lambda h: let(F.size(F.array_compact(h)), lambda n: F.when(n > 0, let(
+        _orders(h), lambda o: F.concat(*(windows(h, o, n, w) for w in widths))))))
+    found = (hashed.select("doc_id", F.explode(met).alias("w")).select("doc_id", "w.*")
              .select("doc_id", "width", "first_word", "shingles", F.posexplode("values").alias("band", "value")))
     matched = found.join(F.broadcast(banded), ["width", "band", "value"])
     contained = F.size(F.array_intersect("template", "shingles")) / F.size("template")

@@ -4,6 +4,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -151,6 +152,18 @@ def test_licenses_are_found_in_any_place(spark, docs, empty):
     assert licenses.find_licenses(spark, empty).isEmpty()
 
 
+def test_usual_wordings_of_licenses_are_found(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+    full = (Path(licenses.__file__).parent / "license_texts" / "GPL-3.0.txt").read_text()
+    texts = [("MIT", "Licensed under the MIT License"), ("GPL-3.0", gnu.format("General Public License")), ("LGPL-3.0", gnu.format("Lesser General Public License")),
+             ("AGPL-3.0", gnu.format("Affero General Public License")), ("MPL-2.0", "This file is subject to the terms of the Mozilla Public License, v. 2.0."),
+             ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+             ("CC0-1.0", "The data are released under the CC0 license."), ("GPL-3.0", full[len(full) // 10 :])]
+    got = licenses.find_licenses(spark, spark.createDataFrame([(i, f"some words before it {t} and after") for i, (_, t) in enumerate(texts)], "doc_id long, text string")).collect()
+    best = {i: max((r.containment, r.license) for r in got if r.doc_id == i)[1] for i in {r.doc_id for r in got}}
+    assert best == {i: name for i, (name, _) in enumerate(texts)}
+
+
 def test_changed_licenses_are_hardly_ever_missed(spark):
     draw, notices, rows = random.Random(7), {}, []
     for n in range(20):  # made-up notices of 16 shingles
