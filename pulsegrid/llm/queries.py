@@ -6,12 +6,17 @@ Tokenizer files come from the folder in the environment variable TOKENIZER_DIR.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegrid.llm import (
+    alignment,
+    chat,
     lexicon,
     licenses,
     line_rules,
@@ -20,6 +25,7 @@ from pulsegrid.llm import (
     quality_model,
     sharding,
     similar,
+    spelling,
     token_counts,
     token_files,
 )
@@ -99,3 +105,47 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learnt from labels outside the held-out third."""
     scored = quality_model.score_documents(spark, _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece tokenizer overlap in every document."""
+    return alignment.compare_tokenizers(spark, _documents(spark, folder), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def word_variants(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The words of `docs` (text) with their usual forms."""
+    return spelling.spelling_variants(spark, docs).select("word", "form", "root", "n", "n_near", "form_n")
+
+
+def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each conversation, whose turns arrive in order and are hashed as they come."""
+    current, turns, chars, learned = None, 0, 0, 0
+    whole = loss = None
+
+    def row() -> pa.RecordBatch:
+        values = (current, turns, whole.hexdigest(), learned, loss.hexdigest(), chars)
+        return pa.RecordBatch.from_pylist([dict(zip([c.split()[0] for c in DIGESTS.split(", ")], values, strict=True))], DIGEST_TYPES)
+
+    for batch in batches:
+        out = []
+        for turn in batch.to_pylist():
+            if whole is None or turn["conv_id"] != current:
+                out += [row()] if whole else []
+                current, turns, chars, learned, whole, loss = turn["conv_id"], 0, 0, 0, hashlib.sha256(), hashlib.sha256()
+            whole.update(f"{turn['role']}\n{turn['text']}\n".encode())
+            loss.update(turn["learned"].encode())
+            turns, chars, learned = turns + 1, chars + turn["formatted_chars"], learned + len(turn["learned"])
+        yield from out
+    if whole:
+        yield row()
+
+
+DIGESTS = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+DIGEST_TYPES = pa.schema([(c.split()[0], pa.int64() if c.endswith("long") else pa.string()) for c in DIGESTS.split(", ")])
+
+
+def formatted_conversations(spark: SparkSession, turns: DataFrame) -> DataFrame:
+    """`turns` formatted for training and read back from the tokens, as digests of each conversation."""
+    tokenizer = _tokenizer("byte_bpe_50k.json")
+    found = chat.read_turns(spark, chat.format_conversations(spark, turns, tokenizer), tokenizer)
+    return found.repartition("conv_id").sortWithinPartitions("conv_id", "turn_no").mapInArrow(_digest, DIGESTS)

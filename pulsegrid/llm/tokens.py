@@ -17,10 +17,10 @@ from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A plain word up to white space or common punctuation, anything else up to white space, or white space.
 PIECE = re.compile(r" ?[0-9A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \n.,;:!?|&*#$%<>()]|\Z)"
-                   rf"| ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+                   rf"| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 REMEMBERED = 800_000  # about 150 MB a Python worker
 BATCH_CHARS = 1_000_000
 
