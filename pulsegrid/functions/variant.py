@@ -21,6 +21,7 @@ _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 _END = "end of body"
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def with_json(rows: DataFrame) -> DataFrame:
@@ -32,8 +33,15 @@ def with_json(rows: DataFrame) -> DataFrame:
     """
     pair = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{_END}"]')))
     whole = (F.try_variant_get("_pair", "$[1]", "string") == _END) & F.try_variant_get("_pair", "$[2]", "variant").isNull()
-    return (rows.withColumn("_pair", pair)
-            .withColumn("json", F.when(whole, F.try_variant_get("_pair", "$[0]", "variant"))).drop("_pair"))
+    # A repeated key is valid JSON, and its last value counts. The column keeps the setting it is made with.
+    conf = rows.sparkSession.conf
+    before = conf.get(_REPEATED_KEYS)
+    try:
+        conf.set(_REPEATED_KEYS, "true")
+        parsed = rows.withColumn("_pair", pair)
+    finally:
+        conf.set(_REPEATED_KEYS, before)
+    return parsed.withColumn("json", F.when(whole, F.try_variant_get("_pair", "$[0]", "variant"))).drop("_pair")
 
 
 def get(v: Column, path: str) -> Column:

@@ -70,8 +70,16 @@ def daily_item(x: Column, i: Column, feed: str) -> Column:
     return F.struct(i.cast("int").alias("position"), d.alias("date"), n.alias(name), status.alias("status"))
 
 
-def parse_daily(responses: DataFrame, feed: str) -> DataFrame:
-    """Steps or heart responses parsed to (columns, transport_failed, content_error, items)."""
+def zone_entries(x: Column) -> Column:
+    """The heart rate zones of one heart item that have a name and whole minutes: date, zone, minutes."""
+    date, valid = V.iso_date(V.get(x, "$.dateTime"))
+    zones = F.transform(V.as_array(V.get(x, "$.value.heartRateZones")), lambda z: F.struct(
+        date.alias("date"), V.as_string(V.get(z, "$.name")).alias("zone"), V.lenient_int(V.get(z, "$.minutes"), "int")[0].alias("minutes")))
+    return F.when(valid, F.filter(zones, lambda z: (z["zone"] != "") & z["minutes"].isNotNull()))
+
+
+def parse_daily(responses: DataFrame, feed: str, zones: bool = False) -> DataFrame:
+    """Steps or heart responses parsed to (columns, transport_failed, content_error, items), and zones if asked for."""
     key = SERIES_KEY[feed]
     v = F.col("json")
     series = V.get(v, f'$["{key}"]')
@@ -82,6 +90,7 @@ def parse_daily(responses: DataFrame, feed: str) -> DataFrame:
         V.is_object(v).alias("_obj"),
         (series.isNotNull() & arr.isNull()).alias("_series_bad"),
         F.transform(arr, lambda x, i: daily_item(x, i, feed)).alias("items"),
+        *([F.flatten(F.filter(F.transform(arr, zone_entries), lambda z: z.isNotNull())).alias("zones")] if zones else []),
     )
     items = F.col("items")
     error = _first_error([
@@ -92,7 +101,7 @@ def parse_daily(responses: DataFrame, feed: str) -> DataFrame:
         (_any_status(items, ("out_of_range",)), "value_out_of_range"),
         (_any_status(items, ("invalid_date",)), "invalid_date"),
     ])
-    return stage1.select(*RESPONSE_COLS, "transport_failed", error.alias("content_error"), "items")
+    return stage1.select(*RESPONSE_COLS, "transport_failed", error.alias("content_error"), "items", *(["zones"] if zones else []))
 
 
 SLEEP_FIELDS = (

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.time import local_date, month_start, week_start
 from pulsegrid.operators.daily import last_per_day
-from pulsegrid.plans.common import stored
+from pulsegrid.operators.merge import latest_pull_rows
+from pulsegrid.operators.pulls import good_responses, parse_daily
+from pulsegrid.plans.common import responses, stored
 
 
 def _dated(df: DataFrame) -> DataFrame:
@@ -351,6 +353,17 @@ def sleep_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
                     problems.alias("problems")).where(F.array_size("problems") > 0)
 
 
+def weekly_zone_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member's minutes per heart rate zone and week, from zones that heart pulls carry but the stored table drops.
+
+    Each day counts the entries of the newest good pull that has some, all of them if it repeats one.
+    """
+    heart = responses(spark, data_dir).where(F.col("feed") == "heart")
+    entries = good_responses(parse_daily(heart, "heart", zones=True)).select("user_id", "pulled_at", F.inline("zones"))
+    return (latest_pull_rows(entries, ["user_id", "date"]).groupBy("user_id", week_start(F.col("date")).alias("week_start"), "zone")
+            .agg(F.sum("minutes").alias("minutes"), F.count_distinct("date").cast("int").alias("days")))
+
+
 # Reference SQL (DuckDB, over views named after the tables) stating what the jobs return.
 
 _DAILY_WEIGHT_CTE = """

@@ -19,11 +19,18 @@ def response(i, body, feed="weight", landed=AT, user=1, pulled=AT):
 
 def test_a_body_is_one_complete_json_text(spark):
     cases = {'{"a":1}': True, ' [1, 2] ': True, "null": True, '"x"': True, "7": True, "": False, "{": False,
-             '{"a":1} xyz': False, '{"a":1}<html>': False, "1, 2": False, "1] junk": False, "[1] [2]": False, "] [": False}
+             '{"a":1} xyz': False, '{"a":1}<html>': False, "1, 2": False, '{"a":1,"a":2}': True, "1] junk": False, "[1] [2]": False, "] [": False}
     rows = spark.createDataFrame([(b,) for b in cases], "body string")
     assert {r.body: r.ok for r in V.with_json(rows).selectExpr("body", "json is not null ok").collect()} == cases
 
 
+def test_the_last_of_repeated_keys_counts(spark):
+    body = '{"activities-steps":[{"dateTime":"2024-03-01","value":"1","value":"2"}],"activities-steps":[{"dateTime":"2024-03-02","value":3,"value":4}]}'
+    parsed = pulls.parse_feed(spark.createDataFrame([response(1, body, "steps")], RESPONSES_SCHEMA), "steps")
+    assert [(str(i.date), i.steps) for r in pulls.good_responses(parsed).collect() for i in r["items"]] == [("2024-03-02", 4)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
 def test_an_absurd_date_fails_only_its_own_pull(spark):
     body = '{{"status":0,"body":{{"measuregrps":[{{"grpid":1,"date":{},"measures":[{{"type":1,"value":70,"unit":0}}]}}]}}}}'
     rows = [response(1, body.format(10**15)), response(2, body.format(1709280000), user=2)]
