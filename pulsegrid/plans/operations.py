@@ -12,6 +12,7 @@ from pulsegrid.operators.pulls import parse_feed, pull_verdicts
 from pulsegrid.plans.common import members, responses
 from pulsegrid.schemas import FEEDS
 from pulsegrid.session import new_work_dir, with_writer_settings
+from pulsegrid.sources.landings import read_landings, store_landings
 from pulsegrid.sources.responses import dedupe, scan, validation_problems
 
 
@@ -114,6 +115,16 @@ def approx_active_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -
     )
 
 
+def partition_landings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed responses put into a store split by feed and landing day, with what each part of it holds."""
+    store = f"{new_work_dir(spark, 'landings')}/store"
+    store_landings(responses(spark, data_dir), store)
+    pull = F.struct("user_id", "pulled_at")
+    return read_landings(spark, store).groupBy("feed", utc_date(F.col("landed_at")).alias("landed_on")).agg(
+        F.count("*").alias("responses"), F.count_distinct("user_id").alias("members"), F.count_distinct(pull).alias("pulls"),
+        F.sum(F.coalesce(F.char_length("body"), F.lit(0)).cast("long")).alias("body_chars"))
+
+
 # Reference SQL (DuckDB, over views named after the tables) stating what the jobs return.
 
 _DISTINCT_RESPONSES = "(SELECT DISTINCT ON (response_id) * FROM responses)"
@@ -164,3 +175,9 @@ SELECT CAST(timezone('UTC', pulled_at) AS DATE) AS day, count(DISTINCT user_id)
        count(*) AS responses
 FROM responses WHERE http_status = 200 GROUP BY ALL
 """
+
+PARTITION_LANDINGS_SQL = f"""
+SELECT feed, CAST(timezone('UTC', landed_at) AS DATE) AS landed_on, count(*) AS responses, count(DISTINCT user_id) AS members,
+       count(DISTINCT (user_id, pulled_at)) AS pulls, sum(coalesce(length(body), 0))::BIGINT AS body_chars
+FROM {_DISTINCT_RESPONSES} GROUP BY ALL
+"""

@@ -16,6 +16,7 @@ CASES = [
     (operations.response_scan, operations.RESPONSE_SCAN_SQL),
     (operations.dedupe_responses, operations.DEDUPE_RESPONSES_SQL),
     (operations.validate_responses, operations.VALIDATE_RESPONSES_SQL),
+    (operations.partition_landings, operations.PARTITION_LANDINGS_SQL),
     (operations.late_landings, operations.LATE_LANDINGS_SQL),
     (operations.cohort_activity, operations.COHORT_ACTIVITY_SQL),
     (trends.weekly_summary, trends.WEEKLY_SUMMARY_SQL),

@@ -1,5 +1,6 @@
 """Stored tables under interrupted writes, and streams that must end where one full load ends."""
 
+import glob
 import os
 from collections import Counter
 
@@ -9,6 +10,7 @@ import pytest
 
 from pulsegrid.plans import loads
 from pulsegrid.schemas import STEPS
+from pulsegrid.sources.landings import read_landings, store_landings
 from pulsegrid.sources.tables import read_partitioned, read_table, write_table
 from pulsegrid.streaming.loads import stream_load
 
@@ -71,3 +73,35 @@ def test_stream_with_late_failures_copies_and_missing_dates_equals_one_load(spar
     want = loads.ingest_sleep(spark, folder)
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
     assert got.where("date = '2024-03-01'").isEmpty() and got.where("date is null").count() == 2
+
+
+def test_landings_are_stored_once_and_loaded_from_their_own_files(spark, tmp_path):
+    r = Responses()
+    for day in ("2024-03-01", "2024-03-02", "2024-03-03"):
+        r.add(U, "steps", f"{day} 09:00:00", {"activities-steps": [{"dateTime": day, "value": 5}]}, request_date=day)
+        r.add(U, "sleep", f"{day} 09:00:00", "{", status=500, request_date=day)
+    r.add(U, " Steps ", "2024-03-01 09:00:00", None)  # not a feed, but kept as it is
+    folder, store = write_folder(str(tmp_path / "data"), responses=[*r.rows, r.rows[0]]), str(tmp_path / "store")
+    landed = spark.read.parquet(f"{folder}/responses.parquet")
+    store_landings(landed.where("response_id > 1003"), store)
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{store}/*/*/*.parquet")}
+    for part in (landed.where("response_id < 1002"), landed.where("response_id < 1005"), landed, landed.limit(0)):
+        store_landings(part, store)
+    assert before.items() <= {f: os.path.getmtime(f) for f in glob.glob(f"{store}/*/*/*.parquet")}.items()
+    assert sorted(map(str, read_landings(spark, store).collect())) == sorted(map(str, landed.distinct().collect()))
+    steps_only = read_landings(spark, store, "steps", since=d("2024-03-02"))
+    assert sorted(x.response_id for x in steps_only.collect()) == [1002, 1004]
+    scan = steps_only._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(of_feed" in scan and "(landed_on" in scan
+    result = loads.load_feed(spark, read_landings(spark, store, "steps"), "steps", str(tmp_path / "table"), str(tmp_path / "work"))
+    assert Counter(map(tuple, result.table.collect())) == Counter(map(tuple, loads.first_load_steps(spark, folder).collect()))
+
+
+def test_table_files_are_sorted_by_key(spark, tmp_path):
+    rows = [(user, d(f"2024-0{month}-{day:02d}"), day, T0) for month in (2, 1) for day in range(28, 0, -1) for user in (9, 3, 5)]
+    write_table(spark.createDataFrame(rows, STEPS.schema).repartition(5), str(tmp_path / "steps"), STEPS)
+    files = glob.glob(f"{tmp_path}/steps/month=*/*/*.parquet")
+    assert {f.split("month=")[1][:7] for f in files} == {"2024-01", "2024-02"}
+    for f in files:
+        keys = list(zip(*pq.ParquetFile(f).read(["user_id", "date"]).to_pydict().values()))
+        assert keys == sorted(keys)
