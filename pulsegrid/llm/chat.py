@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pulsegrid.llm.tokens import BATCH_CHARS, load_tokenizer, piece_encoder, share_file
+from pulsegrid.llm.tokens import BATCH_CHARS, load_tokenizer, byte_encoder, share_file
 from pulsegrid.session import Staging
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -63,7 +63,7 @@ def mask_of(lengths: np.ndarray, learned: np.ndarray) -> np.ndarray:
 
 def _assembler(name: str, learned: tuple[str, ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, template = piece_encoder(name), Template(load_tokenizer(name))
+        encoder, template = byte_encoder(name), Template(load_tokenizer(name))
         start, end, line = ([template.start], [template.end], template.new_line)
         marks = [np.array(x, "<u4").tobytes() for x in (start, line, end + line)]
         part, current, turn, before = TaskContext.get().partitionId(), object(), 0, 0

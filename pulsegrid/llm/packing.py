@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from pulsegrid.llm.tokens import in_slices, piece_encoder, share_file
+from pulsegrid.llm.tokens import in_slices, byte_encoder, share_file
 
 LINEAR_TOKENS = 6 * 768  # where attention costs as much as the linear layers, for a model of width 768
 BLOCK_TOKENS = 2_000_000
@@ -66,7 +66,7 @@ def _packer(name: str, end_id: int, capacity: int) -> Callable[[Iterator[pa.Reco
         return pa.RecordBatch.from_arrays(columns, names=[c.split()[0] for c in PIECES.split(", ")]), first + max(sequence) + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, first = piece_encoder(name), TaskContext.get().partitionId() << 40
+        encoder, first = byte_encoder(name), TaskContext.get().partitionId() << 40
         ids, tokens, held = [], [], 0
         for batch in batches:
             own = iter(batch.column("doc_id").to_pylist())

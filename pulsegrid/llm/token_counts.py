@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.tokens import in_slices, piece_encoder, share_file
+from pulsegrid.llm.tokens import in_slices, byte_encoder, share_file
 from pulsegrid.session import Staging
 
 BLOCK = 1024
@@ -17,7 +17,7 @@ BLOCK = 1024
 
 def _lengths(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, counts = piece_encoder(name), Counter()
+        encoder, counts = byte_encoder(name), Counter()
         for batch in batches:
             for part in in_slices(batch.column("text").to_pylist()):
                 counts.update(len(x) // 4 for x in encoder.encode(part))

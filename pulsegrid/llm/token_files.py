@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.tokens import in_slices, piece_encoder, share_file
+from pulsegrid.llm.tokens import in_slices, byte_encoder, share_file
 
 #: Ids repeat, so they keep dictionary pages; the other columns only grow or vary little, so they are delta-encoded.
 LAYOUT = {
@@ -30,7 +30,7 @@ def _encoder(name: str, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, file_no, start = piece_encoder(name), TaskContext.get().partitionId(), 0
+        encoder, file_no, start = byte_encoder(name), TaskContext.get().partitionId(), 0
         for batch in batches:
             at = 0
             for part in in_slices(batch.column("text").to_pylist()):

@@ -1,28 +1,22 @@
-"""Token ids of whole texts inside Spark tasks, as packed little-endian 32-bit integers.
-
-A byte-level BPE tokenizer never merges across a change from letters or digits to punctuation, nor into
-the space before a word, so the pieces between such cuts are encoded once each and remembered. Ids equal
-those of the whole text.
-"""
+"""Token ids of whole texts inside Spark tasks, as packed little-endian 32-bit integers."""
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import struct
 from collections.abc import Iterator
-from itertools import islice
 
+import numpy as np
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-#: A plain word up to white space or common punctuation, anything else up to white space, or white space.
-PIECE = re.compile(r" ?[0-9A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \n.,;:!?|&*#$%<>()]|\Z)"
-                   rf"| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
-REMEMBERED = 800_000  # about 150 MB a Python worker
 BATCH_CHARS = 1_000_000
+LONG_RUN = 2000
+#: How byte-level BPE splits a text before it merges.
+SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def share_file(spark: SparkSession, path: str) -> str:
@@ -57,32 +51,53 @@ def in_slices(texts: list[str | None]) -> Iterator[list[str]]:
         yield part
 
 
-class PieceEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each distinct piece once while it is remembered."""
+def byte_values() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*shown}))}
+
+
+class ByteEncoder:
+    """Encodes texts with a byte-level BPE tokenizer, several times as fast as its own library and with the same ids.
+
+    The vocabulary must list merged tokens in the order of their merges, so that ids serve as ranks. Texts
+    with very long runs of letters or of spaces go to the library, whose time doesn't grow with their square.
+    """
 
-    def __init__(self, tokenizer: Tokenizer):
-        self.tokenizer, self.known = tokenizer, {}
-        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    def __init__(self, tokenizer: Tokenizer, special: bool = True):
+        """`special` tells whether strings of special tokens in a text become those tokens."""
+        self.tokenizer = tokenizer
+        tokenizer.encode_special_tokens = not special
+        model, values = json.loads(tokenizer.to_str())["model"], byte_values()
+        added = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        vocabulary = {t: i for t, i in model["vocab"].items() if t not in added}
+        merged = [vocabulary["".join(m)] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of merged tokens are not in the order of the merges")
+        ranks = {bytes(values[c] for c in t): i for t, i in vocabulary.items()}
+        self.fast = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added if special else {})
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [[text] if any(s in text for s in self.special) else PIECE.findall(text) for text in texts]
-        pieces = set().union(*cut)
-        if len(self.known) + len(pieces) > REMEMBERED:  # the commonest pieces were met first
-            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
-        new = list(pieces - self.known.keys())
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update(zip(new, (pack(e.ids) for e in encoded), strict=True))
-        out = [b"".join(map(self.known.__getitem__, p)) for p in cut]
-        for piece in [p for p in new if len(p) > 100]:  # long pieces seldom come again
-            del self.known[piece]
-        return out
+        return [self._slowly(t) if has_long_run(t) else self.fast.encode_to_numpy(t, allowed_special="all").astype("<u4", copy=False).tobytes()
+                for t in texts]
+
+    def _slowly(self, text: str) -> bytes:
+        return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def has_long_run(text: str) -> bool:
+    """Whether LONG_RUN bytes or more in a row are ASCII white space and controls, or none of them is."""
+    if len(text) < LONG_RUN // 4:
+        return False
+    changes = np.flatnonzero(np.diff(np.frombuffer(text.encode(), np.uint8) > 32))
+    return bool(np.diff(changes, prepend=-1, append=len(text.encode())).max() >= LONG_RUN)
 
 
-_encoders: dict[str, PieceEncoder] = {}
+_encoders: dict[tuple[str, bool], ByteEncoder] = {}
 
 
-def piece_encoder(name: str) -> PieceEncoder:
+def byte_encoder(name: str, special: bool = True) -> ByteEncoder:
     """The encoder of a shared tokenizer file, kept by the Python worker for its later tasks."""
-    if name not in _encoders:
-        _encoders[name] = PieceEncoder(load_tokenizer(name))
-    return _encoders[name]
+    if (name, special) not in _encoders:
+        _encoders[name, special] = ByteEncoder(load_tokenizer(name), special)
+    return _encoders[name, special]

@@ -46,13 +46,16 @@ def test_lexicon_round_trip_equals_the_library(spark, docs, words):
     assert sorted(((r.doc_id, r.n_tokens, bytes(r.tokens), r.decoded) for r in got), key=key) == sorted(want, key=key)
 
 
-def test_pieces_encode_like_whole_texts():
+@pytest.mark.parametrize("special", [True, False])
+def test_ids_equal_those_of_the_library(special):
     tokenizer, pick = Tokenizer.from_file(BYTE), random.Random(5)
     parts = [" ", " ", "\n", "\t", "\r", "\x1c", "\x85", "\xa0", "\u3000", "\u200b", "\0", "a", "Zé", "ª", "×", "1", "²", "中", "\u0301",
              "'", "s", "'ve", ".", ",", "!", "_", "-", "™", "😀", "(", "|", "&", "<|endoftext|>", " the"]
     texts = ["".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(20_000)]
-    want = [tokens.pack(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    assert tokens.PieceEncoder(tokenizer).encode(texts) == want
+    texts += [x * 300_000 for x in ("a", " ", "\n ", "é", "-", "中")] + ["b" + " " * 1999 + "c", "ab" * 999 + " " + "ab" * 1001]
+    encoder = tokens.ByteEncoder(Tokenizer.from_file(BYTE), special)
+    tokenizer.encode_special_tokens = not special
+    assert encoder.encode(texts) == [tokens.pack(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def test_token_files_hold_all_documents_in_order(spark, docs, tmp_path):
