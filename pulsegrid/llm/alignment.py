@@ -22,69 +22,59 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from pulsegrid.llm.tokens import REMEMBERED, SPACE, in_slices, load_tokenizer, pack, share_file
+from pulsegrid.llm.tokens import byte_encoder, in_slices, pack, share_file
 from pulsegrid.session import Staging
 
-_GAP = SPACE.replace(" ", "")
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_GAP = _SPACE.replace(" ", "", 1)
 #: A plain word or punctuation before a safe cut, a line break before a word, anything else up to a blank, or white space.
-#: Neither tokenizer joins what these cuts separate, so each distinct piece is encoded once.
+#: B never joins what these cuts separate, so each distinct piece is encoded once.
 PIECE = re.compile(r" ?[0-9A-Za-zÀ-ÖØ-öø-ÿ]++(?=[ \n.,;:!?|&*#$%<>()]|\Z)"
-                   rf"|[.,;:!?]++(?=[ \n][^{SPACE}]|\Z)|\n(?=[^{SPACE}])"
-                   rf"|[{SPACE}]*[^{SPACE}]+(?:[{_GAP}][{SPACE}]*[^{SPACE}]*)*|[{SPACE}]+")
+                   rf"|[.,;:!?]++(?=[ \n][^{_SPACE}]|\Z)|\n(?=[^{_SPACE}])"
+                   rf"|[{_SPACE}]*[^{_SPACE}]+(?:[{_GAP}][{_SPACE}]*[^{_SPACE}]*)*|[{_SPACE}]+")
+REMEMBERED = 400_000  # about 80 MB a Python worker
 #: Pieces of B that such a cut could fall into.
 _UNSAFE = re.compile(r"[^▁]▁|.\n|\n.|.\x01|\x01.|[0-9A-Za-zÀ-ÖØ-öø-ÿ][.,;:!?|&*#$%<>()]", re.DOTALL)
-PAIRS_AT_ONCE = 4_000_000  # 80 MB
+PAIRS_AT_ONCE = 4_000_000  # 96 MB, which the Python workers of a machine share
+COUNTED = 1_000_000  # pairs that a task holds before it merges their counts
 ALIGNED = "row long, doc_id long, a_ids binary, b_ids binary, path binary"
 
 
-def _byte_values() -> dict[str, int]:
-    """The byte that each character of a byte-level vocabulary stands for."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(sorted({*range(256)} - {*shown}))}
+class PieceEncoder:
+    """Encodes texts, after a blank put in front, with a piece tokenizer; each distinct piece once while it is remembered."""
 
-
-class PairEncoder:
-    """Token ids of texts in both tokenizers, after a blank put in front."""
-
-    def __init__(self, byte_file: str, piece_file: str):
-        self.a = load_tokenizer(byte_file)
-        self.a.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.b = SentencePieceProcessor(model_file=SparkFiles.get(piece_file))
-        values = _byte_values()
-        self.a_bytes = [bytes(values.get(c, 63) for c in self.a.id_to_token(i) or "") for i in range(self.a.get_vocab_size())]
-        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        ordinary = [p for i, p in enumerate(pieces) if not (self.b.is_control(i) or self.b.is_unknown(i) or self.b.is_byte(i))]
+    def __init__(self, model_file: str):
+        self.model = SentencePieceProcessor(model_file=model_file)
+        pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
+        self.bytes = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        ordinary = [p for i, p in enumerate(pieces) if not (self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i))]
         self.cut = (lambda text: [text]) if any(map(_UNSAFE.search, ordinary)) else PIECE.findall
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in x]) for x in (self.a_bytes, self.b_bytes))
-        self.known_a: dict[str, bytes] = {}
-        self.known_b: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.lossy: set[str] = set()
 
     def _learn(self, new: list[str]) -> None:
-        a = [e.ids for e in self.a.encode_batch_fast(new, add_special_tokens=False)]
-        # B puts a blank in front of any text itself. Before a piece that has none, U+0001 keeps that blank apart.
+        # The model puts a blank in front of any text itself. Before a piece that has none, U+0001 keeps that blank apart.
         own = [p[0] == " " and len(p) > 1 for p in new]
-        b = self.b.encode([p[1:] if o else "\1" + p for p, o in zip(new, own, strict=True)], num_threads=1)
-        b = [ids if o else ids[2:] for ids, o in zip(b, own, strict=True)]
-        for piece, one, two in zip(new, a, b, strict=True):
-            self.known_a[piece], self.known_b[piece] = pack(one), pack(two)
-            if not (b"".join(map(self.a_bytes.__getitem__, one)) == piece.encode() == b"".join(map(self.b_bytes.__getitem__, two))):
+        found = self.model.encode([p[1:] if o else "\1" + p for p, o in zip(new, own, strict=True)], num_threads=1)
+        for piece, o, ids in zip(new, own, found, strict=True):
+            ids = ids if o else ids[2:]
+            self.known[piece] = pack(ids)
+            if b"".join(map(self.bytes.__getitem__, ids)) != piece.encode():
                 self.lossy.add(piece)
 
-    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
-        """Ids of each text in A and in B; none if the text is empty or either tokenizer changes its bytes."""
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text; none if the text is empty or its tokens have other bytes."""
         cut = [self.cut(" " + text) if text else [] for text in texts]
         pieces = set().union(*cut)
-        if len(self.known_a) + len(pieces) > REMEMBERED // 2:
-            self.known_a, self.known_b, self.lossy = {}, {}, set()
-        new = list(pieces - self.known_a.keys())
+        if len(self.known) + len(pieces) > REMEMBERED:
+            self.known, self.lossy = {}, set()
+        new = list(pieces.difference(self.known))
         self._learn(new)
         if not self.lossy.isdisjoint(pieces):
             cut = [p if self.lossy.isdisjoint(p) else [] for p in cut]
-        out = tuple([b"".join(map(known.__getitem__, p)) for p in cut] for known in (self.known_a, self.known_b))
+        out = [b"".join(map(self.known.__getitem__, p)) for p in cut]
         for piece in [p for p in new if len(p) > 100]:  # long pieces seldom come again
-            del self.known_a[piece], self.known_b[piece]
+            del self.known[piece]
         return out
 
 
@@ -135,14 +125,17 @@ def overlap_path(a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
 
 def _aligner(byte_file: str, piece_file: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, row = _encoder(byte_file, piece_file), TaskContext.get().partitionId() << 40
+        one, two, row = byte_encoder(byte_file, special=False), _piece_encoder(piece_file), TaskContext.get().partitionId() << 40
+        a_sizes = np.array([len(one.tokenizer.id_to_token(i) or "") for i in range(one.tokenizer.get_vocab_size())])  # a character a byte
+        b_sizes = np.array([len(t) for t in two.bytes])
         for batch in batches:
             at = 0
             for part in in_slices(batch.column("text").to_pylist()):
-                a, b = encoder.encode(part)
+                b = two.encode(part)
+                a = one.encode([" " + text if ids else "" for text, ids in zip(part, b, strict=True)])  # never changes bytes
                 # All texts of a slice are aligned at once, since each of them ends in both lists.
                 a_ends, b_ends = (np.cumsum(sizes[np.frombuffer(b"".join(x), "<u4")])
-                                  for x, sizes in ((a, encoder.a_sizes), (b, encoder.b_sizes)))
+                                  for x, sizes in ((a, a_sizes), (b, b_sizes)))
                 path = overlap_path(a_ends, b_ends)
                 first = np.cumsum([0, *(len(x) // 4 for x in a)])  # A tokens, and below the links that they start with
                 bounds = np.append(np.flatnonzero(path & 1), len(path))[first].tolist()
@@ -156,14 +149,10 @@ def _aligner(byte_file: str, piece_file: str) -> Callable[[Iterator[pa.RecordBat
     return run
 
 
-_encoders: dict[tuple[str, str], PairEncoder] = {}
-
-
-def _encoder(byte_file: str, piece_file: str) -> PairEncoder:
-    """The encoder of two shared files, kept by the Python worker for its later tasks."""
-    if (byte_file, piece_file) not in _encoders:
-        _encoders[byte_file, piece_file] = PairEncoder(byte_file, piece_file)
-    return _encoders[byte_file, piece_file]
+@cache
+def _piece_encoder(name: str) -> PieceEncoder:
+    """The encoder of a shared model file, kept by the Python worker for its later tasks."""
+    return PieceEncoder(SparkFiles.get(name))
 
 
 def align_tokens(spark: SparkSession, docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
@@ -202,9 +191,9 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in _pieces_of(batch):
             held.append(np.unique(_links(part)[0], return_counts=True))
-            if sum(len(k) for k, _ in held) > PAIRS_AT_ONCE:
+            if sum(len(k) for k, _ in held) > COUNTED:
                 held = [_merged(held)]
-                if len(held[0][0]) > PAIRS_AT_ONCE // 2:
+                if len(held[0][0]) > COUNTED // 2:
                     yield counted()
                     held = []
     if held:

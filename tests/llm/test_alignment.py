@@ -11,6 +11,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from pulsegrid.llm import alignment
+from pulsegrid.llm.tokens import byte_values
 
 from .conftest import TEXTS
 
@@ -66,7 +67,7 @@ def test_alignment_equals_a_plain_walk(spark, texts, at_once, monkeypatch):
     monkeypatch.setattr(alignment.score_links, "__defaults__", (at_once,))
     a, b = Tokenizer.from_file(BYTE), SentencePieceProcessor(model_file=PIECE)
     a.encode_special_tokens = True
-    want = [whole(t, a, b, alignment._byte_values()) for t in texts]
+    want = [whole(t, a, b, byte_values()) for t in texts]
     count = Counter(link for w in want if w for link in w[3])
     best = {}
     for (_, two), n in count.items():
