@@ -14,13 +14,15 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulsegrid.llm.tokens import REMEMBERED, in_slices, load_tokenizer, pack, share_file
+from pulsegrid.llm.tokens import in_slices, load_tokenizer, pack, share_file
+from pulsegrid.session import Staging
 
 LONGEST = 32
 WORDS = 50_000
+REMEMBERED = 800_000  # about 150 MB a Python worker
 
 
 def compile_lexicon(entries: dict[bytes, list[int]]) -> np.ndarray:
@@ -95,11 +97,19 @@ class Lexicon:
 
 
 def frequent_words(docs: DataFrame, count: int = WORDS) -> list[str]:
-    """The `count` most frequent words over all `docs` (text), ties by the word; words split at white space."""
+    """At most `count` words of `docs` (text), split at white space: all those that occur more often than the others.
+
+    The least number of times comes from a histogram, so the driver sees no word that isn't in the result.
+    """
+    staging = Staging(docs.sparkSession, "words")
     words = docs.select(F.explode(F.split("text", r"\s+")).alias("word"))
     words = words.where(F.octet_length("word").between(1, LONGEST) & ~F.contains("word", F.lit("\0")))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(count)
-    return [r.word for r in top.collect()]
+    counted = staging.write(words.groupBy("word").agg(F.count("*").alias("n")), "counted")
+    until = F.sum("words").over(Window.orderBy(F.desc("n")))  # one row for each number of times
+    least = counted.groupBy("n").agg(F.count("*").alias("words")).withColumn("until", until).where(F.col("until") <= count).agg(F.min("n")).first()[0]
+    found = [] if least is None else [r.word for r in counted.where(F.col("n") >= least).select("word").collect()]
+    staging.clear()
+    return found
 
 
 def share_lexicon(spark: SparkSession, words: list[str], tokenizer_file: str) -> str:
@@ -113,8 +123,8 @@ def share_lexicon(spark: SparkSession, words: list[str], tokenizer_file: str) ->
     return share_file(spark, path)
 
 
-#: By tokenizer: the ids of words outside the lexicon, kept by the Python worker for its later tasks.
-_merged: dict[str, dict[str, bytes]] = {}
+#: By lexicon: the ids of words met before, kept by the Python worker for its later tasks.
+_met: dict[str, dict[str, bytes]] = {}
 
 
 def _coder(lexicon_name: str, tokenizer_name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -122,29 +132,29 @@ def _coder(lexicon_name: str, tokenizer_name: str) -> Callable[[Iterator[pa.Reco
         lexicon = Lexicon(np.load(SparkFiles.get(lexicon_name), mmap_mode="r"))
         tokenizer = load_tokenizer(tokenizer_name)
         strings = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
-
-        merged = _merged.setdefault(tokenizer_name, {})
-
-        def ids_of(pieces: set[str]) -> dict[str, bytes]:
-            if len(merged) > REMEMBERED:
-                merged.clear()
-            known = {p: merged[p] for p in pieces & merged.keys()}
-            rest = list(pieces - known.keys())
-            numbers = lexicon.find([p.encode() for p in rest]).tolist()
-            known |= {p: lexicon.packed_ids(n) for p, n in zip(rest, numbers, strict=True) if n >= 0}
-            unseen = [p for p, n in zip(rest, numbers, strict=True) if n < 0]
+        met = _met.setdefault(lexicon_name, {})
+
+        def learn(pieces: set[str]) -> list[str]:
+            """Make `met` hold all `pieces`; those that should leave it after use."""
+            if len(met) > REMEMBERED:
+                met.clear()
+            new = list(pieces.difference(met))
+            numbers = lexicon.find([p.encode() for p in new]).tolist()
+            met.update((p, lexicon.packed_ids(n)) for p, n in zip(new, numbers, strict=True) if n >= 0)
+            unseen = [p for p, n in zip(new, numbers, strict=True) if n < 0]
             encoded = tokenizer.encode_batch_fast(unseen, add_special_tokens=False)
-            new = {p: pack(e.ids) for p, e in zip(unseen, encoded, strict=True)}
-            merged.update((p, ids) for p, ids in new.items() if len(p) <= 100)  # longer ones seldom come again
-            return known | new
+            met.update((p, pack(e.ids)) for p, e in zip(unseen, encoded, strict=True))
+            return [p for p in unseen if len(p) > 100]  # long ones seldom come again
 
         for batch in batches:
             at = 0
             for part in in_slices(batch.column("text").to_pylist()):
                 # The separators U+001C to U+001F are white space to Python, but symbols to the tokenizer.
                 cut = [[t] if any(c in t for c in "\x1c\x1d\x1e\x1f") else t.split() for t in part]
-                ids = ids_of(set().union(*cut))
-                tokens = [b"".join(map(ids.__getitem__, pieces)) for pieces in cut]
+                long = learn(set().union(*cut))
+                tokens = [b"".join(map(met.__getitem__, pieces)) for pieces in cut]
+                for piece in long:
+                    del met[piece]
                 decoded = [" ".join(map(strings.__getitem__, np.frombuffer(t, "<u4").tolist())) for t in tokens]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, len(part)), pa.array([len(t) // 4 for t in tokens], pa.int64()),
