@@ -25,3 +25,14 @@ def shingle_hashes(found: Column, width: int = 5) -> Column:
     return let(found, lambda w: F.when(F.size(w) > width, F.transform(
         F.sequence(F.lit(1), F.size(w) - (width - 1)), lambda i: F.xxhash64(*(F.element_at(w, i + k) for k in range(width)))))
         .when(F.size(w) > 0, F.array(F.xxhash64(*(F.get(w, F.lit(k)) for k in range(width))))).otherwise(F.array().cast("array<long>")))
+
+
+def range_of(value: Column, bounds: list[int]) -> Column:
+    """How many of the ascending `bounds` are below a number, found in two steps of about the root of how many there are."""
+    if not bounds:
+        return F.lit(0)
+    step = max(1, int(len(bounds) ** 0.5))
+    groups = [bounds[i : i + step] for i in range(0, len(bounds), step)]
+    group = F.size(F.filter(F.array(*(F.lit(g[-1]) for g in groups)), lambda b: b < value))
+    within = F.element_at(F.array(*(F.array(*map(F.lit, g)) for g in groups)), F.least(group + 1, F.lit(len(groups))))
+    return F.when(group == len(groups), len(bounds)).otherwise(group * step + F.size(F.filter(within, lambda b: b < value)))
