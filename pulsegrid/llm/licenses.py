@@ -23,6 +23,9 @@ NOTICES = {
     "BSD (notice)": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                     "provided that the following conditions are met",
 }
+#: The opening of the full text, which shares nearly all the rest with the GPL.
+AFFERO = "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"
+TAG = "SPDX-License-Identifier:"
 BANDS = 12
 CONTAINED_PERCENT = 80
 
@@ -54,6 +57,16 @@ def _size_classes(sizes: list[int]) -> dict[int, int]:
     return {n: max(m for m in sizes if m <= n * 5 // 4) for n in sizes}
 
 
+def _tags(docs: DataFrame) -> DataFrame:
+    """Licences named by machine-readable tags, which are too short for a shingle: doc_id, license, containment, first_word."""
+    parts = F.split("text", f"(?i){TAG}\\s*")
+    after = docs.where(F.contains(F.lower("text"), F.lit(TAG.lower()))).select("doc_id", parts.alias("parts"), F.posexplode(parts).alias("at", "part"))
+    name = F.regexp_extract("part", r"^[(\s]*([A-Za-z0-9][A-Za-z0-9.+-]*)", 1)
+    return (after.where("at > 0").select("doc_id", name.alias("license"), F.lit(1.0).alias("containment"),
+                                         F.size(_word_list(F.array_join(F.slice("parts", 1, F.col("at")), f" {TAG} "))).alias("first_word"))
+            .where("license != ''"))
+
+
 def find_licenses(spark: SparkSession, docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:
     """`docs` (doc_id, text) with the notices that each row holds: doc_id, license, containment, first_word.
 
@@ -66,10 +79,11 @@ def find_licenses(spark: SparkSession, docs: DataFrame, notices: dict[str, str]
     chance above 0.997; a notice of one shingle is a window of its own. Shingles that no notice has are
     left out first, and texts with too few others for a notice have no windows of its width.
 
-    Without `notices`, those of this module and of `license_notices` are looked for. Notices of one family
+    Rows without doc_id count as one document. Without `notices`, those of this module and of `license_notices`
+    are looked for, and the licence after each `SPDX-License-Identifier:` (the first, of an expression). Notices of one family
     share most of their words, so a text can have rows for several; the right one has the largest containment.
     """
-    table = spark.createDataFrame(list(notices.items()) if notices else [*NOTICES.items(), *wordings()], "license string, notice string")
+    table = spark.createDataFrame(list(notices.items()) if notices else [*NOTICES.items(), ("AGPL-3.0", AFFERO), *wordings()], "license string, notice string")
     templates = [(r.license, r.template) for r in table.select(
         "license", F.array_distinct(shingle_hashes(_word_list(F.col("notice")))).alias("template")).collect() if r.template]
     classes = _size_classes([len(t) for _, t in templates])
@@ -98,6 +112,7 @@ def find_licenses(spark: SparkSession, docs: DataFrame, notices: dict[str, str]
              .select("doc_id", "width", "first_word", "shingles", F.posexplode("values").alias("band", "value")))
     matched = found.join(F.broadcast(banded), ["width", "band", "value"])
     contained = F.size(F.array_intersect("template", "shingles")) / F.size("template")
-    return (matched.withColumn("containment", contained).where(F.col("containment") * 100 >= CONTAINED_PERCENT)
+    verified = matched.select("doc_id", "license", contained.alias("containment"), "first_word").where(F.col("containment") * 100 >= CONTAINED_PERCENT)
+    return ((verified if notices else verified.union(_tags(docs)))
             .groupBy("doc_id", "license").agg(F.max("containment").alias("containment"),
                                               F.max_by("first_word", F.struct("containment", -F.col("first_word"))).alias("first_word")))

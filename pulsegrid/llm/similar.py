@@ -150,8 +150,8 @@ def similar_groups(spark: SparkSession, docs: DataFrame) -> DataFrame:
     spokes = staging.write(_pairs(spokes.toDF("a", "b"), nodes), "spokes")
 
     # The texts of nodes that share a signature, each read once.
-    wanted = (described.join(nodes.select("node"), "node", "left_semi").groupBy("node")
-              .agg(F.min(F.struct("doc_id", "text_key")).alias("of")).select("of.doc_id", "of.text_key"))
+    wanted = (described.where("node is not null").groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("of"))
+              .join(nodes.select("node"), "node", "left_semi").select("of.doc_id", "of.text_key"))  # copies are one row before the join
     found = texts.alias("t").join(wanted.alias("w"), F.expr("t.text_key = w.text_key and t.doc_id <=> w.doc_id"),
                                   "left_semi")
     sets = staging.write(found.dropDuplicates(["doc_id", "text_key"]).select("text")

@@ -122,6 +122,32 @@ def test_fingerprints_tell_edits(spark):
     assert [a == b for a, b in zip(sections[0], sections[2], strict=True)] == [True, False, True]  # the edited branch
 
 
+def test_edits_are_located(spark):
+    texts = ("One line. Second sentence here.\nAnother line.\nLast one.", "One line. Second phrase here.\nAnother line.\nNew. Last one.")
+    rows = spark.createDataFrame([texts, (texts[0], texts[0]), ("", None)], "a string, b string")
+    places = merkle.edits(merkle.fingerprint(F.col("a")), merkle.fingerprint(F.col("b")))
+    found = [[tuple(e) for e in r[0]] for r in rows.select(places).collect()]
+    assert {s for s, _ in found[0]} == {0, 2} and (2, 0) in found[0] and (0, 0) not in found[0]
+    assert found[1:] == [[], []]
+
+
+def test_rows_of_very_common_texts_are_numbered_in_pieces(spark):
+    rows = spark.range(30_000).selectExpr("id doc_id", "if(id % 3 = 0, '', repeat(cast(id as string), 40)) text")
+    got = sharding.assign_shards(spark, rows, 4)
+    found = got.toPandas()
+    assert found[found["size"] == 16].shard.nunique() == 1  # equal texts stay together
+    assert all(sorted(s) == list(range(len(s))) for _, s in found.groupby("shard").slot)
+    load = found.groupby("shard")["size"].sum()
+    assert load.max() < 1.02 * load.min()
+
+
+def test_short_license_tags_are_found(spark):
+    rows = [(1, "// SPDX-License-Identifier: MIT\nint x;"), (2, "a b\nspdx-license-identifier: (Apache-2.0 OR MIT) SPDX-License-Identifier:"), (3, None),
+            (4, "GNU AFFERO GENERAL PUBLIC LICENSE\n Version 3, 19 November 2007\n and so on")]
+    got = {(r.doc_id, r.license, r.first_word) for r in licenses.find_licenses(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {(1, "MIT", 0), (2, "Apache-2.0", 2)} <= got and (4, "AGPL-3.0", 0) in got and not any(i == 3 for i, _, _ in got)
+
+
 def test_shards_are_even_and_whole(spark, docs, empty):
     draw = random.Random(4)
     rows = [(i, "x" * draw.randrange(1, 400) + str(i)) for i in range(6000)]
