@@ -16,19 +16,25 @@ from pulsegrid.llm import line_rules, packing, quality_model, similar
 from pulsegrid.session import Staging
 
 
+#: The row of a named text, whatever other columns the documents have.
+SAME = "named.text_key = xxhash64(docs.text) and named.doc_id <=> docs.doc_id"
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """`docs` but for those whose id and text (by its hash) are in `rejected` (doc_id, text_key)."""
-    rejected = rejected.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct()
-    return docs.join(rejected, F.expr("_key = xxhash64(text) and _id <=> doc_id"), "left_anti")
+    return docs.alias("docs").join(rejected.select("doc_id", "text_key").distinct().alias("named"), F.expr(SAME), "left_anti")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short and repetitive texts, and those that are mostly lines common on their host."""
+    """Drop short and repetitive texts, and those that are mostly lines common on their host.
+
+    Null and empty texts have too few words and go. Repeated rows share their verdict.
+    """
     return _without(docs, line_rules.judge_documents(spark, docs).where("not kept"))
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the classifier scores below one half."""
+    """Drop documents that the classifier scores below one half. Equal texts have equal scores; null ones count as empty."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     return _without(docs, quality_model.score_documents(spark, docs, labels).where("score < 0.5"))
 
@@ -43,18 +49,17 @@ def join_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     first = staging.write(
         groups.groupBy("component", "doc_id", "text_key").agg(F.count("*").alias("rows")).groupBy("component")
         .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", "rows")).alias("first")).select("first.*"), "first")
-    named = first.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "rows")
-    kept = _without(docs, groups.join(named, F.expr("text_key = _key and doc_id <=> _id"), "left_anti"))
-    again = named.where("rows > 1")
+    others = groups.alias("all").join(first.alias("kept"), F.expr("all.text_key = kept.text_key and all.doc_id <=> kept.doc_id"), "left_anti")
+    kept, again = _without(docs, others), first.where("rows > 1")
     if again.isEmpty():
         return kept
-    repeats = F.expr("_key = xxhash64(text) and _id <=> doc_id")
-    once = kept.join(again, repeats, "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(again, repeats, "left_anti").unionByName(once)
+    again = again.alias("named")
+    once = kept.alias("docs").join(again, F.expr(SAME), "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.alias("docs").join(again, F.expr(SAME), "left_anti").unionByName(once)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens, each document ending with id 1."""
+    """Pack the documents into sequences of 2,048 tokens, each document ending with id 1. Each row is packed, null texts as that id alone."""
     return packing.pack_documents(spark, docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=1)
 
 
