@@ -9,12 +9,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from pulsegrid.plans import loads
-from pulsegrid.schemas import STEPS
+from pulsegrid.schemas import FEEDS, STEPS
 from pulsegrid.sources.landings import read_landings, store_landings
 from pulsegrid.sources.tables import read_partitioned, read_table, write_table
-from pulsegrid.streaming.loads import stream_load
+from pulsegrid.streaming.loads import stream_load, stream_row_sources
 
+from . import brute
 from .fixtures import SCHEMAS, Responses, d, ts, write_folder
+from .helpers import assert_same_rows, data_dir, norm
 
 U = 7
 T0 = ts("2023-12-01 00:00:00")
@@ -63,9 +65,7 @@ def test_stream_with_late_failures_copies_and_missing_dates_equals_one_load(spar
     stored = [(U, None, *[1] * 7, T0), (U, d("2024-04-01"), *[2] * 7, T0), (U, d("2023-11-01"), *[3] * 7, T0)]
     folder = write_folder(str(tmp_path / "data"), responses=r.rows, sleep_daily=stored)
     for i, rows in enumerate(slices):
-        os.makedirs(tmp_path / f"in/{i}")
-        pq.write_table(pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), SCHEMAS["responses"])],
-                                            schema=SCHEMAS["responses"]), tmp_path / f"in/{i}/part.parquet")
+        land(tmp_path / f"in/{i}", rows)
         got = stream_load(spark, str(tmp_path / "in/*"), "sleep", f"{folder}/sleep_daily.parquet",
                           str(tmp_path / "work"), files_per_batch=1)
         if i == 0:
@@ -75,6 +75,50 @@ def test_stream_with_late_failures_copies_and_missing_dates_equals_one_load(spar
     assert got.where("date = '2024-03-01'").isEmpty() and got.where("date is null").count() == 2
 
 
+def land(folder, rows):
+    os.makedirs(folder)
+    pq.write_table(pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), SCHEMAS["responses"])],
+                                        schema=SCHEMAS["responses"]), f"{folder}/part.parquet")
+
+
+def test_row_sources_follow_late_failures_and_older_pulls(spark, tmp_path):
+    def count(*days):
+        return {"activities-steps": [{"dateTime": day, "value": 5} for day in days]}
+
+    r = Responses()
+    old = r.add(U, "steps", "2024-03-01 09:00:00", count("2024-02-28", "2024-03-01"))
+    new = r.add(U, "steps", "2024-03-02 09:00:00", count("2024-03-01", "2024-03-02", "2024-03-02"))
+    first = len(r.rows)
+    late = r.add(U, "steps", "2024-02-28 09:00:00", count("2024-02-27", "2024-02-28"))  # older, but landed later
+    second = len(r.rows)
+    r.add(U, "steps", "2024-03-02 09:00:00", None, status=500)  # voids `new`
+    slices = [r.rows[:first], [*r.rows[first:second], r.rows[0]], r.rows[second:]]
+    want = [{("2024-02-28", old, 1), ("2024-03-01", new, 1), ("2024-03-02", new, 2)}]
+    want += [want[0] | {("2024-02-27", late, 1)}, {("2024-02-27", late, 1), ("2024-02-28", old, 1), ("2024-03-01", old, 1)}]
+    for i, rows in enumerate(slices):
+        land(tmp_path / f"in/{i}", rows)
+        got = stream_row_sources(spark, str(tmp_path / "in/*"), str(tmp_path / "work"))
+        assert {(str(x.date), x.response_id, x.rows) for x in got.collect()} == want[i]
+
+
+def test_row_sources_equal_the_newest_good_pulls(spark, tmp_path):
+    folder = data_dir("odd")
+    rows = sorted((tuple(x.values()) for x in brute.load(folder, "responses")), key=lambda x: x[4])
+    for i in range(3):
+        land(tmp_path / f"in/{i}", rows[i * len(rows) // 3:(i + 1) * len(rows) // 3])
+    want = []
+    for feed in FEEDS:
+        newest = {}
+        for (user, at), pull in brute.good_pulls(folder, feed).items():
+            for row in pull["rows"]:
+                key = user, brute.row_key(feed, row)
+                newest[key] = max(newest.get(key, at), at)
+        want += [(feed, *key, at) for key, at in newest.items() if key[1] is not None]
+    got = stream_row_sources(spark, str(tmp_path / "in/*"), str(tmp_path / "work"), files_per_batch=1)
+    found = got.selectExpr("feed", "user_id", "date", "measured_at", "pulled_at").distinct().collect()
+    assert_same_rows([tuple(norm(x) for x in (r[0], r[1], r[2] or r[3], r[4])) for r in found], [tuple(map(norm, w)) for w in want])
+
+
 def test_landings_are_stored_once_and_loaded_from_their_own_files(spark, tmp_path):
     r = Responses()
     for day in ("2024-03-01", "2024-03-02", "2024-03-03"):
