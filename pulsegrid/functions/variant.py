@@ -99,6 +99,13 @@ def as_double(v: Column) -> Column:
     return F.try_variant_get(v, "$", "double")
 
 
+def json_type(v: Column) -> Column:
+    """object, array, string, number, boolean or null; SQL NULL when there is no value."""
+    t = vtype(v)
+    return (F.when(v.isNull(), None).when(F.is_variant_null(v), "null").when(is_object(v), "object")
+            .when(as_array(v).isNotNull(), "array").when(t == "STRING", "string").when(t == "BOOLEAN", "boolean").otherwise("number"))
+
+
 def is_falsy(v: Column) -> Column:
     """Python truthiness of a JSON value: absent, null, false, 0, "", [] and {} are falsy."""
     t = vtype(v)

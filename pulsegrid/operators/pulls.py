@@ -115,8 +115,24 @@ SLEEP_FIELDS = (
 )
 
 
-def parse_sleep(responses: DataFrame) -> DataFrame:
-    """Sleep responses parsed to (columns, transport_failed, content_error, night).
+_LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+
+
+def main_sleep(x: Column) -> Column:
+    """One sleep log: date, start (milliseconds after the midnight that begins the date) and duration; null unless a main sleep."""
+    main = V.get(x, "$.isMainSleep")
+    date, valid = V.iso_date(V.get(x, "$.dateOfSleep"))
+    text = V.as_string(V.get(x, "$.startTime"))
+    start = F.when(text.rlike(_LOCAL_TIME), text.try_cast("timestamp_ntz"))  # a local time, which no zone may shift
+    duration, _ = V.lenient_int(V.get(x, "$.duration"), "int")
+    log = F.struct(date.alias("date"), F.timestamp_diff("MILLISECOND", date.cast("timestamp_ntz"), start).alias("start"),
+                   duration.alias("duration"))
+    is_main = (V.scalar_type(main) == "BOOLEAN") & F.try_variant_get(main, "$", "boolean")
+    return F.when(is_main & valid & start.isNotNull() & duration.isNotNull(), log)
+
+
+def parse_sleep(responses: DataFrame, logs: bool = False) -> DataFrame:
+    """Sleep responses parsed to (columns, transport_failed, content_error, night), and main sleeps as `logs` if asked for.
 
     ``night`` is NULL when asleep, in-bed and efficiency are all missing or
     null before coercion; otherwise a struct of the seven measures, each NULL
@@ -139,6 +155,7 @@ def parse_sleep(responses: DataFrame) -> DataFrame:
         (~V.is_object(stages) & ~V.is_falsy(stages)).alias("_stages_bad"),
         (present & overflow).alias("_overflow"),
         F.when(present, F.struct(*[val.alias(name) for name, (val, _) in coerced.items()])).alias("night"),
+        *([F.filter(F.transform(V.as_array(V.get(v, "$.sleep")), main_sleep), lambda x: x.isNotNull()).alias("logs")] if logs else []),
     )
     error = _first_error([
         (~F.col("_obj"), "not_json_object"),
@@ -146,7 +163,7 @@ def parse_sleep(responses: DataFrame) -> DataFrame:
         (F.col("_stages_bad"), "stages_not_object"),
         (F.col("_overflow"), "value_out_of_range"),
     ])
-    return stage1.select(*RESPONSE_COLS, "transport_failed", error.alias("content_error"), "night")
+    return stage1.select(*RESPONSE_COLS, "transport_failed", error.alias("content_error"), "night", *(["logs"] if logs else []))
 
 
 WEIGHT_TYPE = 1  # measure type code of body weight at the scale API

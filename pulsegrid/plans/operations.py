@@ -7,11 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulsegrid.functions import variant as V
 from pulsegrid.functions.time import epoch_seconds, month_start, utc_date
 from pulsegrid.operators.pulls import parse_feed, pull_verdicts
 from pulsegrid.plans.common import members, responses
 from pulsegrid.schemas import FEEDS
-from pulsegrid.session import new_work_dir, with_writer_settings
+from pulsegrid.session import Staging, new_work_dir, with_writer_settings
 from pulsegrid.sources.landings import read_landings, store_landings
 from pulsegrid.sources.responses import dedupe, scan, validation_problems
 
@@ -48,6 +49,37 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken.select("response_id", "user_id", "feed", "reasons")
 
 
+def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field and type that landed JSON bodies hold, by feed and status, to see a source's format change.
+
+    A field's path starts at ``$``, with ``.name`` for a member of an object and ``[]`` for any element of an
+    array. Bodies are opened one level of nesting at a time, each level as a written table, so that
+    any depth is covered and a long body is spread over many rows.
+    """
+    staging = Staging(spark, "payload-fields")
+    of = ["response_id", "feed", "http_status", "pulled_at"]
+
+    def level(values: DataFrame) -> DataFrame:
+        kind = V.json_type(F.col("value"))
+        typed = values.withColumn("type", kind).withColumn("value", F.when(F.col("type").isin("object", "array"), F.col("value")))
+        return staging.write(typed, "level")
+
+    bodies = V.with_json(dedupe(responses(spark, data_dir))).where(F.col("json").isNotNull())
+    levels = [level(bodies.select(*of, F.lit("$").alias("path"), F.col("json").alias("value")))]
+    while not (held := levels[-1].where(F.col("value").isNotNull())).isEmpty():
+        step = F.when(F.col("type") == "array", "[]").otherwise(F.concat(F.lit("."), F.col("name")))
+        inner = held.lateralJoin(spark.tvf.variant_explode(F.col("value").outer()).toDF("at", "name", "inner"))
+        levels.append(level(inner.select(*of, F.concat("path", step).alias("path"), F.col("inner").alias("value"))))
+
+    # Names may hold dots, so values of different levels can share a path.
+    found = reduce(DataFrame.unionByName, [x.drop("value") for x in levels]).groupBy(*of, "path", "type").agg(F.count("*").alias("values"))
+    fields = staging.write(found.groupBy("feed", "http_status", "path", "type").agg(
+        F.count("*").alias("responses"), F.sum("values").alias("occurrences"),
+        F.min("pulled_at").alias("first_pulled_at"), F.max("pulled_at").alias("last_pulled_at")), "fields")
+    staging.clear(keep=(fields,))
+    return fields
+
+
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member and feed: last pull, last good pull and failures since."""
     p = pulls(spark, data_dir)

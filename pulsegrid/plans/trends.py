@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pulsegrid.functions.time import local_date, month_start, week_start
 from pulsegrid.operators.daily import last_per_day
 from pulsegrid.operators.merge import latest_pull_rows
-from pulsegrid.operators.pulls import good_responses, parse_daily
+from pulsegrid.operators.pulls import good_responses, parse_daily, parse_sleep
 from pulsegrid.plans.common import responses, stored
 
 
@@ -364,6 +364,22 @@ def weekly_zone_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.sum("minutes").alias("minutes"), F.count_distinct("date").cast("int").alias("days")))
 
 
+def sleep_regularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the middle of each member's sleep varies in a month, and where it lies at weekends and on other days.
+
+    It comes from sleep logs that pulls carry but the stored table drops. A date counts the longest main
+    sleep, then the earliest, of the newest good pull that has one. Middles are minutes after the midnight that begins the date.
+    """
+    landed = responses(spark, data_dir).where(F.col("feed") == "sleep")
+    logs = good_responses(parse_sleep(landed, logs=True)).select("user_id", "pulled_at", F.inline("logs"))
+    chosen = logs.groupBy("user_id", "date").agg(F.max(F.struct("pulled_at", "duration", (-F.col("start")).alias("before"))).alias("log"))
+    middle = (F.col("log.duration") / 2 - F.col("log.before")) / 60_000
+    weekend = F.dayofweek("date").isin(1, 7)
+    return (chosen.groupBy("user_id", F.trunc("date", "month").alias("month"))
+            .agg(F.count("*").alias("nights"), F.stddev_samp(middle).alias("midpoint_sd"),
+                 F.avg(F.when(weekend, middle)).alias("weekend_midpoint"), F.avg(F.when(~weekend, middle)).alias("weekday_midpoint")))
+
+
 # Reference SQL (DuckDB, over views named after the tables) stating what the jobs return.
 
 _DAILY_WEIGHT_CTE = """
