@@ -144,17 +144,19 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feats
 
 
-def _forecast_pipeline() -> Pipeline:
+def _forecast_pipeline(features: list[str]) -> Pipeline:
     return Pipeline(stages=[
-        Imputer(inputCols=list(FORECAST_FEATURES), outputCols=[f"{c}_f" for c in FORECAST_FEATURES]),
-        VectorAssembler(inputCols=[f"{c}_f" for c in FORECAST_FEATURES], outputCol="_x"),
+        Imputer(inputCols=features, outputCols=[f"{c}_f" for c in features]),
+        VectorAssembler(inputCols=[f"{c}_f" for c in features], outputCol="_x"),
         LinearRegression(featuresCol="_x", labelCol="hr", predictionCol="forecast_hr", regParam=0.1),
     ])
 
 
 def fit_forecaster(train: DataFrame):
-    """Fit the next-day model on rows with a known previous rate."""
-    return _forecast_pipeline().fit(train.where(F.col("hr_prev").isNotNull()))
+    """Fit the next-day model on rows with a known previous rate, without features that no row has."""
+    train = train.where(F.col("hr_prev").isNotNull())
+    known = train.agg(*(F.count(c).alias(c) for c in FORECAST_FEATURES)).first()
+    return _forecast_pipeline([c for c in FORECAST_FEATURES if known[c]]).fit(train)
 
 
 def resting_hr_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
