@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsegrid.functions.time import utc_date
+from pulsegrid.operators.daily import with_local_date
 from pulsegrid.operators.extract import feed_rows
 from pulsegrid.operators.pulls import good_responses, parse_feed
 from pulsegrid.plans.common import responses, stored
@@ -60,6 +61,10 @@ def load_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def _close(a: Column, b: Column) -> Column:
+    return (a == b) | (F.abs(a - b) <= SAME_WEIGHT * F.greatest(F.abs(a), F.abs(b)))
+
+
 def view_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows of each (user_id, date) of the daily view `after` that differs from `before`, and whether it is new.
 
@@ -72,9 +77,8 @@ def view_changes(before: DataFrame, after: DataFrame) -> DataFrame:
             .union(after.select(*others, none, "weight_kg", F.lit(-1))))
     rows = both.groupBy(*others).agg(F.sum("count").alias("count"), F.max("old").alias("old"), F.max("new").alias("new"))
     days = rows.groupBy("user_id", "date").agg(F.max(F.col("count") != 0).alias("differs"), F.max("old").alias("old"), F.max("new").alias("new"))
-    old, new = F.col("old"), F.col("new")
-    close = (old == new) | (F.abs(old - new) <= SAME_WEIGHT * F.greatest(F.abs(old), F.abs(new)))
-    changed = days.where(F.col("differs") | ~F.coalesce(close, F.lit(False))).select(
+    old = F.col("old")
+    changed = days.where(F.col("differs") | ~F.coalesce(_close(old, F.col("new")), F.lit(False))).select(
         "user_id", "date", F.when(old.isNull(), "added").otherwise("changed").alias("change"))
     return after.select(*DAILY_VIEW_COLUMNS).join(changed, ["user_id", "date"]).select(*DAILY_VIEW_COLUMNS, "change")
 
@@ -83,3 +87,77 @@ def daily_health_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that a refresh adds to the daily view or changes in it, written as a table for its consumers."""
     changes = view_changes(daily_health(spark, data_dir), refresh_daily_health(spark, data_dir))
     return Staging(spark, "view-changes").write(changes, "changes")
+
+
+DAY = ("user_id", "date")
+DAILY_VALUES = {feed: [c for c in TABLES[feed].measures if c in DAILY_VIEW_COLUMNS] for feed in ("steps", "heart", "sleep")}
+
+
+def _in_time(*keys: str) -> Window:
+    """Events of a key in order of time; what was stored before any pull (no time) comes first."""
+    return Window.partitionBy(*keys).orderBy("at")
+
+
+def _events(good: DataFrame, table: DataFrame, feed: str) -> DataFrame:
+    """The feed's stored rows and those of each good pull, with the pull's time as `at` (null: stored)."""
+    columns = [c for c in TABLES[feed].names if c != "ingested_at"]
+    loaded = feed_rows(good, feed).select(*columns, F.col("pulled_at").alias("at"))
+    return table.select(*columns, F.lit(None).cast("timestamp").alias("at")).union(loaded)
+
+
+def _daily_states(events: DataFrame, feed: str) -> DataFrame:
+    """(user_id, date, at, <feed>): the rows that a day has from `at` on, each time they change.
+
+    A pull holds a day once, or a few times over, so the lists are short.
+    """
+    rows = F.array_sort(F.collect_list(F.struct(*DAILY_VALUES[feed]))).alias(feed)
+    states = events.where("date is not null").groupBy(*DAY, "at").agg(rows)
+    return states.withColumn("before", F.lag(feed).over(_in_time(*DAY))).where(~F.col(feed).eqNullSafe(F.col("before"))).drop("before")
+
+
+def _weight_states(events: DataFrame) -> DataFrame:
+    """(user_id, date, at, weight): each change of a local day's last reading.
+
+    Loads never take a reading away, so a pull counts only if it holds the latest instant so far.
+    """
+    last = (with_local_date(events).groupBy(*DAY, "at").agg(F.max(F.struct("measured_at", "grpid", "weight_kg")).alias("last"))
+            .select(*DAY, "at", "last.*"))
+    return (last.withColumn("latest", F.max("measured_at").over(_in_time(*DAY))).where("measured_at = latest")
+            .withColumn("before", F.lag("weight_kg").over(_in_time(*DAY)))
+            .where(~F.coalesce(F.col("weight_kg") == F.col("before"), F.lit(False))).select(*DAY, "at", F.col("weight_kg").alias("weight")))
+
+
+def view_history(events: dict[str, DataFrame]) -> DataFrame:
+    """The daily view's rows with the time each state of a day held: `valid_from` (null: before any pull) to `valid_to`.
+
+    `events` has each feed's rows by the time `at` which they were loaded. Changes of the four feeds are put in
+    one order per member and day, and each takes over what the other feeds had. So the work grows with the
+    changes, and a day that is pulled again and again without news stays one row.
+    """
+    feeds = [*DAILY_VALUES, "weight"]
+    states = {feed: _weight_states(events[feed]) if feed == "weight" else _daily_states(events[feed], feed) for feed in feeds}
+    changes = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), states.values())
+    at_once = changes.groupBy(*DAY, "at").agg(*(F.first(f, ignorenulls=True).alias(f) for f in feeds))
+    known = at_once.select(*DAY, "at", *(F.last(f, ignorenulls=True).over(_in_time(*DAY)).alias(f) for f in feeds)).where("weight is not null")
+
+    def rows_of(feed: str) -> Column:  # a day that the feed lacks has one row of nulls
+        kind = dict(states[feed].dtypes)[feed]
+        return F.coalesce(feed, F.array(F.struct(*(F.lit(None).alias(c) for c in DAILY_VALUES[feed]))).cast(kind))
+
+    rows = F.flatten(F.transform(rows_of("steps"), lambda s: F.flatten(F.transform(rows_of("heart"), lambda h: F.transform(
+        rows_of("sleep"), lambda z: F.struct(s.alias("s"), h.alias("h"), z.alias("z")))))))
+    full = known.select(*DAY, "at", "weight", F.array_sort(rows).alias("rows"))
+    before = F.lag(F.struct("weight", "rows")).over(_in_time(*DAY))
+    same = F.coalesce(_close(F.col("weight"), F.col("before.weight")) & (F.col("rows") == F.col("before.rows")), F.lit(False))
+    periods = full.withColumn("before", before).where(~same).withColumn("until", F.lead("at").over(_in_time(*DAY)))
+    return (periods.select(*DAY, F.col("weight").alias("weight_kg"), F.inline("rows"), F.col("at").alias("valid_from"), F.col("until").alias("valid_to"))
+            .select(*DAY, "weight_kg", "s.*", "h.*", "z.*", "valid_from", "valid_to").select(*DAILY_VIEW_COLUMNS, "valid_from", "valid_to"))
+
+
+def daily_health_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that the daily view had while pulls were loaded, written as a table, so that past reports can be reproduced."""
+    staging, landed = Staging(spark, "view-history"), responses(spark, data_dir)
+    events = {feed: staging.write(_events(good_responses(parse_feed(landed, feed)), stored(spark, data_dir, feed), feed), feed) for feed in FEEDS}
+    history = staging.write(view_history(events), "history")
+    staging.clear(keep=(history,))
+    return history

@@ -23,7 +23,7 @@ from pulsegrid.operators.extract import feed_rows
 from pulsegrid.operators.merge import latest_pull_rows, newest_pull_rows, stamp, upsert
 from pulsegrid.operators.pulls import failed_pulls, good_responses, parse_feed
 from pulsegrid.plans.common import path, responses
-from pulsegrid.schemas import STORED_FILES, TABLES
+from pulsegrid.schemas import STORED_FILES, TABLES, TableDef
 from pulsegrid.session import new_work_dir, with_writer_settings
 from pulsegrid.sources.tables import (
     MONTH, adopt_table, empty_table, month_of, read_partitioned, read_table, write_table,
@@ -66,6 +66,21 @@ def select_batch(good: DataFrame, feed: str, per: str = "key", stamp_at: Column
     return stamp(chosen, tdef.names, stamp_at)
 
 
+def merged_months(spark: SparkSession, batch: DataFrame, table_path: str, tdef: TableDef) -> tuple[list[str | None], DataFrame]:
+    """The months that a written batch touches, and the table's rows of those months once it is merged in.
+
+    The months are a handful of values, whatever the batch size. Rows with a null date form a month of their own (None).
+    """
+    touched = [r[0] for r in batch.select(month_of(tdef)).distinct().collect()]
+    current = read_partitioned(spark, table_path, tdef)
+    if current is None:
+        return touched, batch.select(*tdef.names)
+    in_touched = F.col(MONTH).isin([m for m in touched if m is not None])
+    if None in touched:
+        in_touched = in_touched | F.col(MONTH).isNull()
+    return touched, upsert(current.where(in_touched).select(*tdef.names), batch, tdef.keys)
+
+
 @with_writer_settings
 def load_feed(
     spark: SparkSession,
@@ -101,21 +116,11 @@ def load_feed(
     if feed == "weight":
         groups = good.agg(F.sum("n_groups")).first()[0] or 0
 
-    # The touched months are a handful of values, whatever the batch size.
-    # Rows with a null date form a month partition of their own (month NULL).
-    touched = [r[0] for r in batch.select(month_of(tdef)).distinct().collect()]
-    months = sorted(m for m in touched if m is not None)
-    current = read_partitioned(spark, table_path, tdef)
-    if current is None:
+    if read_partitioned(spark, table_path, tdef) is None:
         write_table(empty_table(spark, tdef), table_path, tdef)
-        stored = empty_table(spark, tdef)
-    else:
-        in_touched = F.col(MONTH).isin(months)
-        if None in touched:
-            in_touched = in_touched | F.col(MONTH).isNull()
-        stored = current.where(in_touched).select(*tdef.names)
+    touched, merged = merged_months(spark, batch, table_path, tdef)
     if touched:
-        write_table(upsert(stored, batch, tdef.keys), table_path, tdef)
+        write_table(merged, table_path, tdef)
 
     table = read_table(spark, table_path, tdef)
     batch_rows, total_rows = batch.count(), table.count()

@@ -33,6 +33,12 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/pulsegrid/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder that the caller wrote in the same run."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    at.getFileSystem(spark._jsc.hadoopConfiguration()).delete(at, True)
+
+
 class Staging:
     """Tables that one run writes to cut its lineage; `clear` removes those no longer read."""
 
@@ -50,10 +56,8 @@ class Staging:
     def clear(self, keep: tuple[DataFrame, ...] = ()) -> None:
         """Remove the tables written so far, but for those in `keep`."""
         kept = {f.rsplit("/", 1)[0].split("/")[-1] for df in keep for f in df.inputFiles()}
-        hadoop = self.spark._jvm.org.apache.hadoop.fs.Path
         for path in [p for p in self._made if p.rsplit("/", 1)[1] not in kept]:
-            at = hadoop(path)
-            at.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(at, True)
+            remove(self.spark, path)
             self._made.remove(path)
 
 

@@ -9,7 +9,8 @@ a new ``version``; every other month keeps its files.
 A write takes effect when its months and version are appended, in one small
 file, to the list beside the table (``<path>-commits``). Until then readers see
 the earlier versions, so a write may stop at any point. Earlier versions stay
-on disk. A table has one writer at a time.
+on disk, unless a run that wrote them removes them (`sources.upkeep`). A table
+has one writer at a time.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 
 from pulsegrid.functions.time import utc_date
 from pulsegrid.schemas import TableDef
@@ -47,25 +48,39 @@ def _stored_schema(tdef: TableDef) -> T.StructType:
     return T.StructType(tdef.schema.fields + [T.StructField(MONTH, T.StringType())])
 
 
-def _committed(spark: SparkSession, path: str) -> dict[str | None, Row]:
-    """Each month's newest version, and whether it holds rows; empty when nothing was ever committed."""
+def table_versions(spark: SparkSession, path: str, attempts: int = 5) -> dict[str | None, Row]:
+    """Each month's newest version, and whether it holds rows; empty when nothing was ever committed.
+
+    Upkeep may replace files of the list between listing and reading them; the list is then read anew.
+    """
     try:
         commits = spark.read.schema(COMMITS).parquet(f"{path}-commits")
+        newest = commits.groupBy(MONTH).agg(F.max(F.struct("version", "filled")).alias("newest"))
+        return {r[MONTH]: r.newest for r in newest.collect()}
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return {}
         raise
-    newest = commits.groupBy(MONTH).agg(F.max(F.struct("version", "filled")).alias("newest"))
-    return {r[MONTH]: r.newest for r in newest.collect()}
+    except PySparkException as exc:
+        if attempts == 1 or "FILE_NOT_EXIST" not in str(exc):
+            raise
+        return table_versions(spark, path, attempts - 1)
+
 
+def version_folder(path: str, month: str | None, version: str) -> str:
+    return f"{path}/{MONTH}={NULL_PARTITION if month is None else month}/version={version}"
 
-def read_partitioned(spark: SparkSession, path: str, tdef: TableDef) -> DataFrame | None:
-    """The stored table with its ``month`` column, or None when no write to the path has completed."""
-    committed = _committed(spark, path)
+
+def read_partitioned(spark: SparkSession, path: str, tdef: TableDef,
+                     versions: dict[str | None, Row] | None = None) -> DataFrame | None:
+    """The stored table with its ``month`` column, or None when no write to the path has completed.
+
+    ``versions``, as `table_versions` gave them at an earlier time, read the table as it was then.
+    """
+    committed = table_versions(spark, path) if versions is None else versions
     if not committed:
         return None
-    folders = [f"{path}/{MONTH}={NULL_PARTITION if month is None else month}/version={at.version}"
-               for month, at in committed.items() if at.filled]
+    folders = [version_folder(path, month, at.version) for month, at in committed.items() if at.filled]
     if not folders:
         return spark.createDataFrame([], _stored_schema(tdef))
     return spark.read.schema(_stored_schema(tdef)).option("basePath", path).parquet(*folders).drop("version")
@@ -112,22 +127,23 @@ def conform(df: DataFrame, tdef: TableDef) -> DataFrame:
 
 
 @with_writer_settings
-def write_table(df: DataFrame, path: str, tdef: TableDef, months: Iterable[str | None] = ()) -> None:
+def write_table(df: DataFrame, path: str, tdef: TableDef, months: Iterable[str | None] = (),
+                whole_months: bool = False) -> str:
     """Write rows into the table, replacing the months present in ``df`` and those in ``months``.
 
     A month of ``months`` that has no row in ``df`` becomes empty. Rows are
     range-partitioned on (month, key) so each file covers a contiguous key
     range, and sorted by key within each file, which keeps the Parquet min/max
-    statistics selective for key lookups.
+    statistics selective for key lookups. ``whole_months`` writes each month as
+    one file instead, for small months. Returns the version it wrote.
     """
     spark = df.sparkSession
     keys = list(tdef.keys)
-    committed = _committed(spark, path)
+    committed = table_versions(spark, path)
     number = max((int(at.version.split("-")[0]) for at in committed.values()), default=0) + 1
     version = f"{number:010d}-{uuid.uuid4().hex[:12]}"
-    (df.select(*tdef.names)
-        .withColumn(MONTH, month_of(tdef))
-        .repartitionByRange(MONTH, *keys)
+    rows = df.select(*tdef.names).withColumn(MONTH, month_of(tdef))
+    ((rows.repartition(MONTH) if whole_months else rows.repartitionByRange(MONTH, *keys))
         .sortWithinPartitions(MONTH, *keys)
         .withColumn("version", F.lit(version))
         .write.mode("append").partitionBy(MONTH, "version").parquet(path))
@@ -144,6 +160,7 @@ def write_table(df: DataFrame, path: str, tdef: TableDef, months: Iterable[str |
         entries = [(None, version, False)]  # a new table without rows
     if entries:
         spark.createDataFrame(entries, COMMITS).coalesce(1).write.mode("append").parquet(f"{path}-commits")
+    return version
 
 
 def adopt_table(spark: SparkSession, flat_path: str, tdef: TableDef, path: str) -> DataFrame:
