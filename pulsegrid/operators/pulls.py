@@ -12,6 +12,8 @@ Item statuses: ``kept`` rows load; ``missing_date``, ``missing_value`` and
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ def transport_failed(feed: str) -> Column:
     return F.coalesce(s >= 400 if feed == "weight" else s != 200, F.lit(True))
 
 
-def _first_error(pairs: list[tuple[Column, str]]) -> Column:
+def _first_error(pairs: list[tuple[Column, str | None]]) -> Column:
     out = None
     for cond, name in pairs:
         out = F.when(cond, F.lit(name)) if out is None else out.when(cond, F.lit(name))
@@ -41,78 +43,94 @@ def _any_status(items: Column, statuses: tuple[str, ...]) -> Column:
     return F.coalesce(F.exists(items, lambda x: x["status"].isin(*statuses)), F.lit(False))
 
 
-def daily_item(x: Column, i: Column, feed: str) -> Column:
-    """Classify one item of a steps or heart series."""
-    ds = V.get(x, "$.dateTime")
-    if feed == "steps":
-        val = V.get(x, "$.value")
-        bad_value = F.lit(False)
-        n, overflow = V.lenient_int(val, "bigint")
-        name = "steps"
-    else:
-        outer = V.get(x, "$.value")
+def daily_items(series: Column, values: Column, feed: str) -> Column:
+    """Classify the items of a steps or heart series: position, date, count or rate, and status.
+
+    ``values`` has the items' values as they are, and is read only where an item of ``series`` has no typed one.
+    """
+    name, target = ("steps", "bigint") if feed == "steps" else ("resting_hr", "int")
+
+    def read(x: Column, i: Column) -> Column:
+        value = x["value"] if feed == "steps" else x["value"]["restingHeartRate"]
+        return F.struct(i.cast("int").alias("position"), V.iso_date(x["dateTime"])[0].alias("date"),
+                        F.try_variant_get(value, "$", target).alias("n"), x.alias("item"), value.alias("value"))
+
+    def classify(r: Column, outer: Column) -> Column:
+        x = r["item"]
         # null, false, 0, "" and [] stand for an empty object; other non-objects are errors.
-        bad_value = ~V.is_object(outer) & ~V.is_falsy(outer)
-        val = V.get(outer, "$.restingHeartRate")
-        n, overflow = V.lenient_int(val, "int")
-        name = "resting_hr"
-    d, d_ok = V.iso_date(ds)
-    status = (
-        F.when(~V.is_object(x), "not_object")
-        .when(bad_value, "bad_value")
-        .when(V.is_falsy(ds), "missing_date")
-        .when(V.is_missing(val), "missing_value")
-        .when(overflow, "out_of_range")
-        .when(n.isNull(), "uncoercible")
-        .when(~d_ok, "invalid_date")
-        .otherwise("kept")
-    )
-    return F.struct(i.cast("int").alias("position"), d.alias("date"), n.alias(name), status.alias("status"))
+        bad_value = F.lit(False) if feed == "steps" else x["value"].isNull() & ~V.is_falsy(outer["value"])
+        status = (
+            F.when(r["n"].isNotNull() & r["date"].isNotNull(), "kept")
+            .when(x.isNull(), "not_object")
+            .when(bad_value, "bad_value")
+            .when(V.is_falsy(x["dateTime"]), "missing_date")
+            .when(V.is_missing(r["value"]), "missing_value")
+            .when(V.lenient_int(r["value"], target)[1], "out_of_range")
+            .when(r["n"].isNull(), "uncoercible")
+            .otherwise("invalid_date")
+        )
+        return F.struct(r["position"].alias("position"), r["date"].alias("date"), r["n"].alias(name), status.alias("status"))
+
+    return F.zip_with(F.transform(series, read), values, classify)
 
 
 def zone_entries(x: Column) -> Column:
     """The heart rate zones of one heart item that have a name and whole minutes: date, zone, minutes."""
-    date, valid = V.iso_date(V.get(x, "$.dateTime"))
-    zones = F.transform(V.as_array(V.get(x, "$.value.heartRateZones")), lambda z: F.struct(
-        date.alias("date"), V.as_string(V.get(z, "$.name")).alias("zone"), V.lenient_int(V.get(z, "$.minutes"), "int")[0].alias("minutes")))
-    return F.when(valid, F.filter(zones, lambda z: (z["zone"] != "") & z["minutes"].isNotNull()))
+    zones = F.transform(x["value"]["heartRateZones"], lambda z: F.struct(
+        V.as_string(z["name"]).alias("zone"), F.try_variant_get(z["minutes"], "$", "int").alias("minutes")))
+    dated = F.transform(F.array(V.iso_date(x["dateTime"])[0]), lambda date: F.when(date.isNotNull(), F.transform(
+        F.filter(zones, lambda z: (z["zone"] != "") & z["minutes"].isNotNull()),
+        lambda z: F.struct(date.alias("date"), z["zone"].alias("zone"), z["minutes"].alias("minutes")))))
+    return dated[0]
+
+
+_ZONES = ", heartRateZones: array<struct<name: variant, minutes: variant>>"
 
 
 def parse_daily(responses: DataFrame, feed: str, zones: bool = False) -> DataFrame:
-    """Steps or heart responses parsed to (columns, transport_failed, content_error, items), and zones if asked for."""
-    key = SERIES_KEY[feed]
-    v = F.col("json")
-    series = V.get(v, f'$["{key}"]')
-    arr = V.as_array(series)
-    stage1 = V.with_json(responses).select(
+    """Steps or heart responses parsed to (columns, transport_failed, content_error, items), and zones if asked for.
+
+    One cast takes the needed fields out of all items; it leaves null what is not of the expected form.
+    """
+    path = f'$["{SERIES_KEY[feed]}"]'
+    v, series, items = F.col("json"), F.col("_series"), F.col("items")
+    value = "variant" if feed == "steps" else f"struct<restingHeartRate: variant{_ZONES if zones else ''}>"
+    untyped = F.exists(series, lambda x: x.isNotNull() & x["value"].isNull()) if feed == "heart" else F.lit(False)
+    stage1 = V.with_json(responses).withColumn(
+        "_series", F.try_variant_get(v, path, f"array<struct<dateTime: variant, value: {value}>>"),
+    ).select(
         *RESPONSE_COLS,
         transport_failed(feed).alias("transport_failed"),
         V.is_object(v).alias("_obj"),
-        (series.isNotNull() & arr.isNull()).alias("_series_bad"),
-        F.transform(arr, lambda x, i: daily_item(x, i, feed)).alias("items"),
-        *([F.flatten(F.filter(F.transform(arr, zone_entries), lambda z: z.isNotNull())).alias("zones")] if zones else []),
-    )
-    items = F.col("items")
+        (series.isNull() & V.get(v, path).isNotNull()).alias("_series_bad"),
+        "_series",
+        F.coalesce(F.when(untyped, F.try_variant_get(v, path, "array<struct<value: variant>>")),
+                   F.array().cast("array<struct<value: variant>>")).alias("_values"),
+    ).withColumn("items", daily_items(series, F.col("_values"), feed))
     error = _first_error([
         (~F.col("_obj"), "not_json_object"),
         (F.col("_series_bad"), "series_not_array"),
+        (~F.coalesce(F.exists(items, lambda x: ~x["status"].isin("kept", *SKIPPED)), F.lit(False)), None),
         (_any_status(items, ("not_object",)), "item_not_object"),
         (_any_status(items, ("bad_value",)), "bad_heart_value"),
         (_any_status(items, ("out_of_range",)), "value_out_of_range"),
         (_any_status(items, ("invalid_date",)), "invalid_date"),
     ])
-    return stage1.select(*RESPONSE_COLS, "transport_failed", error.alias("content_error"), "items", *(["zones"] if zones else []))
+    found = [F.flatten(F.filter(F.transform(series, zone_entries), lambda z: z.isNotNull())).alias("zones")] if zones else []
+    return stage1.select(*RESPONSE_COLS, "transport_failed", error.alias("content_error"), "items", *found)
 
 
-SLEEP_FIELDS = (
-    ("minutes_asleep", "$.summary.totalMinutesAsleep"),
-    ("minutes_in_bed", "$.summary.totalTimeInBed"),
-    ("efficiency", "$.summary.efficiency"),
-    ("minutes_deep", "$.summary.stages.deep"),
-    ("minutes_light", "$.summary.stages.light"),
-    ("minutes_rem", "$.summary.stages.rem"),
-    ("minutes_wake", "$.summary.stages.wake"),
-)
+SLEEP_FIELDS = {
+    "minutes_asleep": "totalMinutesAsleep",
+    "minutes_in_bed": "totalTimeInBed",
+    "efficiency": "efficiency",
+    "minutes_deep": "stages.deep",
+    "minutes_light": "stages.light",
+    "minutes_rem": "stages.rem",
+    "minutes_wake": "stages.wake",
+}
+_SUMMARY = ("struct<totalMinutesAsleep: variant, totalTimeInBed: variant, efficiency: variant, "
+            "stages: struct<deep: variant, light: variant, rem: variant, wake: variant>>")
 
 
 _LOCAL_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
@@ -138,23 +156,21 @@ def parse_sleep(responses: DataFrame, logs: bool = False) -> DataFrame:
     null before coercion; otherwise a struct of the seven measures, each NULL
     when it cannot be coerced.
     """
-    v = F.col("json")
-    summary = V.get(v, "$.summary")
-    stages = V.get(v, "$.summary.stages")
-    raw = {name: V.get(v, path) for name, path in SLEEP_FIELDS}
-    coerced = {name: V.lenient_int(c, "int") for name, c in raw.items()}
-    present = ~V.is_missing(raw["minutes_asleep"]) | ~V.is_missing(raw["minutes_in_bed"]) | ~V.is_missing(raw["efficiency"])
-    overflow = None
-    for _, (_, ov) in coerced.items():
-        overflow = ov if overflow is None else (overflow | ov)
-    stage1 = V.with_json(responses).select(
+    v, summary = F.col("json"), F.col("_summary")
+    raw = {name: F.col(f"_summary.{field}") for name, field in SLEEP_FIELDS.items()}
+    present = reduce(Column.__or__, [~V.is_missing(raw[name]) for name in ("minutes_asleep", "minutes_in_bed", "efficiency")])
+    uncoerced = reduce(Column.__or__, [F.col(f"_night.{name}").isNull() & ~V.is_missing(c) for name, c in raw.items()])
+    overflow = F.when(uncoerced, F.exists(F.array(*raw.values()), lambda x: V.lenient_int(x, "int")[1]))
+    stage1 = V.with_json(responses).withColumn("_summary", F.try_variant_get(v, "$.summary", _SUMMARY)).withColumn(
+        "_night", F.when(present, F.struct(*[F.try_variant_get(c, "$", "int").alias(name) for name, c in raw.items()])),
+    ).select(
         *RESPONSE_COLS,
         transport_failed("sleep").alias("transport_failed"),
         V.is_object(v).alias("_obj"),
-        (~V.is_object(summary) & ~V.is_falsy(summary)).alias("_summary_bad"),
-        (~V.is_object(stages) & ~V.is_falsy(stages)).alias("_stages_bad"),
-        (present & overflow).alias("_overflow"),
-        F.when(present, F.struct(*[val.alias(name) for name, (val, _) in coerced.items()])).alias("night"),
+        (summary.isNull() & ~V.is_falsy(V.get(v, "$.summary"))).alias("_summary_bad"),
+        (summary["stages"].isNull() & ~V.is_falsy(V.get(v, "$.summary.stages"))).alias("_stages_bad"),
+        F.coalesce(F.col("_night").isNotNull() & overflow, F.lit(False)).alias("_overflow"),
+        F.col("_night").alias("night"),
         *([F.filter(F.transform(V.as_array(V.get(v, "$.sleep")), main_sleep), lambda x: x.isNotNull()).alias("logs")] if logs else []),
     )
     error = _first_error([
@@ -169,16 +185,18 @@ def parse_sleep(responses: DataFrame, logs: bool = False) -> DataFrame:
 WEIGHT_TYPE = 1  # measure type code of body weight at the scale API
 
 
+_GROUPS = ("array<struct<date: variant, measures: array<struct<type: variant, value: variant, unit: variant>>, "
+           "grpid: bigint, attrib: int, category: int>>")
+
+
 def _measure(m: Column, j: Column, group_epoch: Column) -> Column:
-    t = V.get(m, "$.type")
-    is_weight = V.is_number(t) & (V.as_double(t) == WEIGHT_TYPE)
-    val = V.get(m, "$.value")
-    unit_v = V.get(m, "$.unit")
+    t, val, unit_v = m["type"], m["value"], m["unit"]
+    is_weight = (V.as_double(t) == WEIGHT_TYPE) & V.is_number(t)
     unit = F.try_variant_get(unit_v, "$", "int")
-    unit_ok = unit_v.isNull() | (V.is_integer(unit_v) & unit.isNotNull())
+    unit_ok = unit_v.isNull() | (unit.isNotNull() & V.is_integer(unit_v))
     status = (
-        F.when(~V.is_object(m), "measure_not_object")
-        .when(~is_weight, "other_type")
+        F.when(m.isNull(), "measure_not_object")
+        .when(~F.coalesce(is_weight, F.lit(False)), "other_type")
         .when(V.is_missing(val), "missing_value")
         .when(~V.is_numeric_value(val), "value_not_numeric")
         .when(~unit_ok, "invalid_unit")
@@ -192,45 +210,52 @@ def _measure(m: Column, j: Column, group_epoch: Column) -> Column:
     )
 
 
-def _group(g: Column, gi: Column) -> Column:
-    date_v = V.get(g, "$.date")
-    epoch, _ = V.lenient_int(date_v, "bigint")
-    ms_v = V.get(g, "$.measures")
-    ms = V.as_array(ms_v)
-    status = (
-        F.when(~V.is_object(g), "group_not_object")
-        .when(V.is_falsy(date_v), "undated")
-        .when(epoch.isNotNull() & ~epoch.between(*EPOCH_RANGE), "date_out_of_range")
-        .when(ms_v.isNotNull() & ms.isNull(), "measures_not_array")
-        .otherwise("ok")
-    )
-    return F.struct(
-        gi.cast("int").alias("group_pos"),
-        status.alias("status"),
-        F.timestamp_seconds(F.when(epoch.between(*EPOCH_RANGE), epoch)).alias("measured_at"),
-        F.try_variant_get(g, "$.grpid", "bigint").alias("grpid"),
-        F.try_variant_get(g, "$.attrib", "int").alias("attrib"),
-        F.try_variant_get(g, "$.category", "int").alias("category"),
-        F.transform(ms, lambda m, j: _measure(m, j, epoch)).alias("measures"),
-    )
+def measure_groups(groups: Column, measures: Column) -> Column:
+    """Classify the groups of a weight body and their measures.
+
+    ``measures`` has the groups' measures as they are, and is read only where a group of ``groups`` has no array of them.
+    """
+    def classify(r: Column, untyped: Column) -> Column:
+        g, epoch = r["group"], r["epoch"]
+        in_range = epoch.between(*EPOCH_RANGE)
+        status = (
+            F.when(in_range & (epoch != 0) & g["measures"].isNotNull(), "ok")
+            .when(g.isNull(), "group_not_object")
+            .when(V.is_falsy(g["date"]), "undated")
+            .when(epoch.isNotNull() & ~in_range, "date_out_of_range")
+            .when(g["measures"].isNull() & untyped["measures"].isNotNull(), "measures_not_array")
+            .otherwise("ok")
+        )
+        return F.struct(
+            r["group_pos"].alias("group_pos"),
+            status.alias("status"),
+            F.timestamp_seconds(F.when(in_range, epoch)).alias("measured_at"),
+            *[g[name].alias(name) for name in ("grpid", "attrib", "category")],
+            F.transform(g["measures"], lambda m, j: _measure(m, j, epoch)).alias("measures"),
+        )
+
+    dated = F.transform(groups, lambda g, i: F.struct(
+        i.cast("int").alias("group_pos"), F.try_variant_get(g["date"], "$", "bigint").alias("epoch"), g.alias("group")))
+    return F.zip_with(dated, measures, classify)
 
 
 def parse_weight(responses: DataFrame) -> DataFrame:
     """Weight responses parsed to (columns, transport_failed, content_error, groups, n_groups)."""
-    v = F.col("json")
-    status = V.get(v, "$.status")
-    grps_v = V.get(v, "$.body.measuregrps")
-    grps = V.as_array(grps_v)
-    stage1 = V.with_json(responses).select(
+    v, path = F.col("json"), "$.body.measuregrps"
+    status, grps = V.get(v, "$.status"), F.col("_groups")
+    untyped = F.exists(grps, lambda g: g.isNotNull() & g["measures"].isNull())
+    stage1 = V.with_json(responses).withColumn("_groups", F.try_variant_get(v, path, _GROUPS)).select(
         *RESPONSE_COLS,
         transport_failed("weight").alias("transport_failed"),
         V.is_object(v).alias("_obj"),
         (V.is_number(status) & (V.as_double(status) == 0)).alias("_status_ok"),
         V.is_object(V.get(v, "$.body")).alias("_body_ok"),
-        (grps_v.isNotNull() & grps.isNull()).alias("_grps_bad"),
+        (grps.isNull() & V.get(v, path).isNotNull()).alias("_grps_bad"),
         F.coalesce(F.array_size(grps), F.lit(0)).alias("n_groups"),
-        F.transform(grps, _group).alias("groups"),
-    )
+        "_groups",
+        F.coalesce(F.when(untyped, F.try_variant_get(v, path, "array<struct<measures: variant>>")),
+                   F.array().cast("array<struct<measures: variant>>")).alias("_measures"),
+    ).withColumn("groups", measure_groups(grps, F.col("_measures")))
     groups = F.col("groups")
     dated = F.filter(groups, lambda g: (g["status"] == "ok") & g["measures"].isNotNull())
     measures = F.flatten(F.transform(dated, lambda g: g["measures"]))

@@ -28,6 +28,12 @@ def test_feed_filter_reaches_the_scan(spark):
     assert "PushedFilters: [IsNotNull(feed), EqualTo(feed,steps)]" in p
 
 
+@pytest.mark.parametrize("feed, most", [("steps", 30), ("heart", 40), ("sleep", 70), ("weight", 40)])
+def test_fields_of_a_body_are_read_once(spark, feed, most):
+    p = plan(parse_feed(responses(spark, data_dir("sf0.01")), feed))
+    assert p.count("variant_get(") <= most
+
+
 def test_newest_pull_is_a_group_limited_window(spark):
     p = plan(feeds.latest_pull_per_key(spark, data_dir("sf0.01")))
     assert "WindowGroupLimit" in p and "Partial" in p
