@@ -17,7 +17,7 @@ _BY_DAY = T.StructType([*RESPONSES_SCHEMA, T.StructField("day", T.StringType())]
 
 @with_writer_settings
 def stream_dedupe(spark: SparkSession, landing_dir: str, out_path: str, checkpoint: str,
-                  files_per_batch: int = 2) -> DataFrame:
+                  files_per_batch: int | None = None) -> DataFrame:
     """Append each landed response once to the table at ``out_path``, however late or often it lands.
 
     Copies are identical rows, so they share landed_at. The table is partitioned
@@ -34,7 +34,7 @@ def stream_dedupe(spark: SparkSession, landing_dir: str, out_path: str, checkpoi
         days = _months(new, "day")
         if days:
             known = written().where(_in("day", days)).select("response_id")
-            new.join(known, "response_id", "left_anti").write.mode("append").partitionBy("day").parquet(out_path)
+            new.join(known, "response_id", "left_anti").hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(out_path)
 
     empty = spark.createDataFrame([], _BY_DAY)
     empty.write.mode("append").partitionBy("day").parquet(out_path)  # so that the first batch finds a table
@@ -44,7 +44,7 @@ def stream_dedupe(spark: SparkSession, landing_dir: str, out_path: str, checkpoi
 
 @with_writer_settings
 def stream_pull_monitor(spark: SparkSession, landing_dir: str, work_dir: str,
-                        files_per_batch: int = 2) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     """Responses, transport errors and members per feed and UTC hour of pull time, kept current.
 
     Each batch appends one compact fact per landed response, partitioned by the
@@ -62,7 +62,7 @@ def stream_pull_monitor(spark: SparkSession, landing_dir: str, work_dir: str,
         days = _months(facts, "day")
         if not days:
             return
-        facts.write.mode("append").partitionBy("day").parquet(facts_path)
+        facts.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(facts_path)
         all_facts = spark.read.parquet(facts_path).where(_in("day", days))
         counts = all_facts.groupBy("day", "feed", "window_start").agg(
             F.count_distinct("response_id").alias("responses"),

@@ -9,6 +9,7 @@ from pulsegrid.functions.zones import resolve_zones
 from pulsegrid.operators import pulls
 from pulsegrid.schemas import RESPONSES_SCHEMA
 from pulsegrid.streaming.monitor import stream_dedupe
+from pulsegrid.streaming.source import landed_stream, run_batches
 
 AT = dt.datetime(2024, 3, 1, 8)
 
@@ -56,3 +57,11 @@ def test_stream_keeps_late_responses_and_drops_later_copies(spark, tmp_path):
         got = stream_dedupe(spark, str(tmp_path / "in/*"), str(tmp_path / "out"), str(tmp_path / "checkpoint"), files_per_batch=1)
     assert got.columns == RESPONSES_SCHEMA.names
     assert sorted(r.response_id for r in got.collect()) == [1, 2, 3, 4]
+
+
+def test_many_small_files_make_one_batch(spark, tmp_path):
+    rows = spark.createDataFrame([response(i, "{}") for i in range(6)], RESPONSES_SCHEMA)
+    rows.repartition(6).write.parquet(str(tmp_path / "in"))
+    batches = []
+    run_batches(landed_stream(spark, str(tmp_path / "in")), str(tmp_path / "checkpoint"), lambda df, _: batches.append(df.count()))
+    assert batches == [6]
