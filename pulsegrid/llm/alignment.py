@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from pulsegrid.llm.tokens import byte_encoder, in_slices, pack, share_file
+from pulsegrid.llm.tokens import byte_encoder, forget_encoders, in_slices, pack, share_file
 from pulsegrid.session import Staging
 
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -165,6 +165,12 @@ def align_tokens(spark: SparkSession, docs: DataFrame, byte_tokenizer: str, piec
         _aligner(share_file(spark, byte_tokenizer), share_file(spark, piece_model)), ALIGNED)
 
 
+def _without_encoders() -> None:
+    """Counting and scoring run in Python workers that encoded before, and need the memory themselves."""
+    _piece_encoder.cache_clear()
+    forget_encoders()
+
+
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """All links of a batch as A id * 2**32 + B id, and where those of each row end."""
     a, b, path = (np.frombuffer(b"".join(batch.column(c).to_pylist()), t) for c, t in (("a_ids", "<u4"), ("b_ids", "<u4"), ("path", np.uint8)))
@@ -182,6 +188,7 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _without_encoders()
     held: list[tuple[np.ndarray, np.ndarray]] = []
 
     def counted() -> pa.RecordBatch:
@@ -212,6 +219,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
 
 def _scorer(name: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _without_encoders()
         keys, counts, best = np.load(SparkFiles.get(name), mmap_mode="r")
         for batch in batches:
             for part in _pieces_of(batch):
@@ -277,6 +285,7 @@ def _group_texts(batch: pa.RecordBatch) -> list[bytes]:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    _without_encoders()
     for batch in batches:
         for part in _pieces_of(batch):
             paths = [np.frombuffer(p, np.uint8) for p in part.column("path").to_pylist()]

@@ -101,3 +101,8 @@ def byte_encoder(name: str, special: bool = True) -> ByteEncoder:
     if (name, special) not in _encoders:
         _encoders[name, special] = ByteEncoder(load_tokenizer(name), special)
     return _encoders[name, special]
+
+
+def forget_encoders() -> None:
+    """Give back the memory of the encoders that this Python worker keeps; `byte_encoder` loads them again."""
+    _encoders.clear()

@@ -10,7 +10,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from pulsegrid.llm import alignment
+from pulsegrid.llm import alignment, tokens
 from pulsegrid.llm.tokens import byte_values
 
 from .conftest import TEXTS
@@ -92,3 +92,9 @@ def test_no_documents(spark, empty, docs):
     assert alignment.compare_tokenizers(spark, empty, BYTE, PIECE).isEmpty()
     blank = alignment.compare_tokenizers(spark, docs.where("text is null or text = ''"), BYTE, PIECE).collect()
     assert [tuple(r)[1:] for r in blank] == [(0, 0, 0, 0, 0, 0, "")] * 2
+
+
+def test_counting_gives_back_the_memory_of_encoders(monkeypatch):
+    monkeypatch.setitem(tokens._encoders, ("made up", True), object())
+    assert not list(alignment._count(iter([])))
+    assert not tokens._encoders
