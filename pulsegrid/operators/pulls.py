@@ -43,6 +43,11 @@ def _any_status(items: Column, statuses: tuple[str, ...]) -> Column:
     return F.coalesce(F.exists(items, lambda x: x["status"].isin(*statuses)), F.lit(False))
 
 
+def _others(read: DataFrame) -> DataFrame:
+    """`read` without the bodies that `_plain` already has the content of."""
+    return read.withColumn("body", F.when(F.col("_plain").isNull(), F.col("body")))
+
+
 def daily_items(series: Column, values: Column, feed: str) -> Column:
     """Classify the items of a steps or heart series: position, date, count or rate, and status.
 
@@ -84,30 +89,57 @@ def zone_entries(x: Column) -> Column:
     return dated[0]
 
 
+def plain_items(series: Column, feed: str) -> Column:
+    """The items of a typed steps or heart series as `daily_items` gives them; NULL if one needs a closer look."""
+    name, target = ("steps", "bigint") if feed == "steps" else ("resting_hr", "int")
+
+    def read(x: Column, i: Column) -> Column:
+        day, value = x["dateTime"], x["value"] if feed == "steps" else x["value"]["restingHeartRate"]
+        date, n = day.try_cast("date"), value.try_cast(target)
+        # Other forms of a date or number are for the rules of `daily_items`.
+        date, n = F.when(date.cast("string") == day, date), F.when(n.cast("string") == value.cast("string"), n)
+        status = (F.when(x.isNull() | (value.isNotNull() & n.isNull()), None).when(day.isNull() | (day == ""), "missing_date")
+                  .when(value.isNull(), "missing_value").when(date.isNotNull(), "kept"))
+        return F.struct(i.cast("int").alias("position"), date.alias("date"), n.alias(name), status.alias("status"))
+
+    # One element, so that the items are read once for both uses.
+    checked = F.transform(F.array(F.transform(series, read)), lambda items: F.when(F.forall(items, lambda x: x["status"].isNotNull()), items))
+    return checked[0]
+
+
 _ZONES = ", heartRateZones: array<struct<name: variant, minutes: variant>>"
 
 
 def parse_daily(responses: DataFrame, feed: str, zones: bool = False) -> DataFrame:
     """Steps or heart responses parsed to (columns, transport_failed, content_error, items), and zones if asked for.
 
-    One cast takes the needed fields out of all items; it leaves null what is not of the expected form.
+    Most bodies have the expected types and are read as such. In others, one cast takes the needed fields
+    out of all items; it leaves null what is not of the expected form.
     """
+    if zones:
+        read = responses.withColumn("_plain", F.lit(None))
+    else:
+        value = "string" if feed == "steps" else "struct<restingHeartRate: int>"
+        typed = V.with_plain(responses, f"`{SERIES_KEY[feed]}`: array<struct<dateTime: string, value: {value}>>")
+        read = typed.withColumn("_plain", plain_items(F.col("plain")[SERIES_KEY[feed]], feed))
+    plain = F.col("_plain")
     path = f'$["{SERIES_KEY[feed]}"]'
     v, series, items = F.col("json"), F.col("_series"), F.col("items")
     value = "variant" if feed == "steps" else f"struct<restingHeartRate: variant{_ZONES if zones else ''}>"
     untyped = F.exists(series, lambda x: x.isNotNull() & x["value"].isNull()) if feed == "heart" else F.lit(False)
-    stage1 = V.with_json(responses).withColumn(
+    stage1 = V.with_json(_others(read)).withColumn(
         "_series", F.try_variant_get(v, path, f"array<struct<dateTime: variant, value: {value}>>"),
     ).select(
         *RESPONSE_COLS,
         transport_failed(feed).alias("transport_failed"),
         V.is_object(v).alias("_obj"),
         (series.isNull() & V.get(v, path).isNotNull()).alias("_series_bad"),
-        "_series",
+        "_series", "_plain",
         F.coalesce(F.when(untyped, F.try_variant_get(v, path, "array<struct<value: variant>>")),
                    F.array().cast("array<struct<value: variant>>")).alias("_values"),
     ).withColumn("items", daily_items(series, F.col("_values"), feed))
     error = _first_error([
+        (plain.isNotNull(), None),
         (~F.col("_obj"), "not_json_object"),
         (F.col("_series_bad"), "series_not_array"),
         (~F.coalesce(F.exists(items, lambda x: ~x["status"].isin("kept", *SKIPPED)), F.lit(False)), None),
@@ -117,7 +149,7 @@ def parse_daily(responses: DataFrame, feed: str, zones: bool = False) -> DataFra
         (_any_status(items, ("invalid_date",)), "invalid_date"),
     ])
     found = [F.flatten(F.filter(F.transform(series, zone_entries), lambda z: z.isNotNull())).alias("zones")] if zones else []
-    return stage1.select(*RESPONSE_COLS, "transport_failed", error.alias("content_error"), "items", *found)
+    return stage1.select(*RESPONSE_COLS, "transport_failed", error.alias("content_error"), F.coalesce(plain, items).alias("items"), *found)
 
 
 SLEEP_FIELDS = {
@@ -129,6 +161,8 @@ SLEEP_FIELDS = {
     "minutes_rem": "stages.rem",
     "minutes_wake": "stages.wake",
 }
+_PLAIN_SUMMARY = ("summary: struct<totalMinutesAsleep: int, totalTimeInBed: int, efficiency: int, "
+                  "stages: struct<deep: int, light: int, rem: int, wake: int>>")
 _SUMMARY = ("struct<totalMinutesAsleep: variant, totalTimeInBed: variant, efficiency: variant, "
             "stages: struct<deep: variant, light: variant, rem: variant, wake: variant>>")
 
@@ -154,14 +188,22 @@ def parse_sleep(responses: DataFrame, logs: bool = False) -> DataFrame:
 
     ``night`` is NULL when asleep, in-bed and efficiency are all missing or
     null before coercion; otherwise a struct of the seven measures, each NULL
-    when it cannot be coerced.
+    when it cannot be coerced. Most bodies have the expected types and are read as such.
     """
+    if logs:
+        read = responses.withColumn("_plain", F.lit(None))
+    else:
+        typed = {name: F.col(f"plain.summary.{field}") for name, field in SLEEP_FIELDS.items()}
+        asked = F.coalesce(*[typed[name] for name in ("minutes_asleep", "minutes_in_bed", "efficiency")]).isNotNull()
+        night = F.when(asked, F.struct(*[c.alias(name) for name, c in typed.items()]))
+        read = V.with_plain(responses, _PLAIN_SUMMARY).withColumn("_plain", F.when(F.col("plain").isNotNull(), F.struct(night.alias("night"))))
+    plain = F.col("_plain")
     v, summary = F.col("json"), F.col("_summary")
     raw = {name: F.col(f"_summary.{field}") for name, field in SLEEP_FIELDS.items()}
     present = reduce(Column.__or__, [~V.is_missing(raw[name]) for name in ("minutes_asleep", "minutes_in_bed", "efficiency")])
     uncoerced = reduce(Column.__or__, [F.col(f"_night.{name}").isNull() & ~V.is_missing(c) for name, c in raw.items()])
     overflow = F.when(uncoerced, F.exists(F.array(*raw.values()), lambda x: V.lenient_int(x, "int")[1]))
-    stage1 = V.with_json(responses).withColumn("_summary", F.try_variant_get(v, "$.summary", _SUMMARY)).withColumn(
+    stage1 = V.with_json(_others(read)).withColumn("_summary", F.try_variant_get(v, "$.summary", _SUMMARY)).withColumn(
         "_night", F.when(present, F.struct(*[F.try_variant_get(c, "$", "int").alias(name) for name, c in raw.items()])),
     ).select(
         *RESPONSE_COLS,
@@ -170,10 +212,12 @@ def parse_sleep(responses: DataFrame, logs: bool = False) -> DataFrame:
         (summary.isNull() & ~V.is_falsy(V.get(v, "$.summary"))).alias("_summary_bad"),
         (summary["stages"].isNull() & ~V.is_falsy(V.get(v, "$.summary.stages"))).alias("_stages_bad"),
         F.coalesce(F.col("_night").isNotNull() & overflow, F.lit(False)).alias("_overflow"),
-        F.col("_night").alias("night"),
+        (F.col("_night") if logs else F.when(plain.isNotNull(), plain["night"]).otherwise(F.col("_night"))).alias("night"),
+        plain.isNotNull().alias("_plain"),
         *([F.filter(F.transform(V.as_array(V.get(v, "$.sleep")), main_sleep), lambda x: x.isNotNull()).alias("logs")] if logs else []),
     )
     error = _first_error([
+        (plain, None),
         (~F.col("_obj"), "not_json_object"),
         (F.col("_summary_bad"), "summary_not_object"),
         (F.col("_stages_bad"), "stages_not_object"),

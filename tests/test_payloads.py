@@ -7,6 +7,7 @@ from statistics import mean, stdev
 
 import pytest
 
+from pulsegrid.functions.variant import with_plain
 from pulsegrid.plans import operations, trends
 from tests import brute
 from tests.fixtures import Responses, d, write_folder
@@ -54,6 +55,14 @@ def test_payload_fields_of_odd_bodies(spark, tmp_path):
     assert operations.payload_fields(spark, write_folder(str(tmp_path / "none"))).isEmpty()
 
 
+def test_only_plain_bodies_are_read_as_typed(spark):
+    # Bodies made up for the test.
+    plain = ['{"n": 5, "more": [{}]}', ' {"n": null} ', "{}"]
+    others = ['{"n": "5"}', '{"n": 5.5}', '{"n": "x", "n": 5}', "{'n': 5}", '{"n": 5} x', '{"n": 5', '{"n": 5}, {"n": 6}', '{"more": NaN}', "[]", "null", "", None]
+    rows = with_plain(spark.createDataFrame([(b,) for b in plain + others], "body string"), "n: int").collect()
+    assert {r.body: r.plain.n for r in rows if r.plain is not None} == dict(zip(plain, (5, None, None)))
+
+
 def main_sleeps(body):
     logs = brute.parse(body).get("sleep")
     for log in logs if isinstance(logs, list) else []:
