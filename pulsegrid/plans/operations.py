@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from functools import reduce
+from itertools import compress
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegrid.functions import variant as V
 from pulsegrid.functions.time import epoch_seconds, month_start, utc_date
 from pulsegrid.operators.pulls import parse_feed, pull_verdicts
 from pulsegrid.plans.common import members, responses
 from pulsegrid.schemas import FEEDS
 from pulsegrid.session import Staging, new_work_dir, with_writer_settings
 from pulsegrid.sources.landings import read_landings, store_landings
-from pulsegrid.sources.responses import dedupe, scan, validation_problems
+from pulsegrid.sources.responses import dedupe, scan, validation_problems, without_copies
 
 
 def pulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,33 +55,94 @@ def validate_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken.select("response_id", "user_id", "feed", "reasons")
 
 
+KINDS = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null", int: "number", float: "number"}
+FIELDS = "feed string, http_status int, path string, type string, responses long, occurrences long, first long, last long"
+FIELDS_HELD = 100_000  # fields that a task counts before it passes them on
+TEXT_AT_ONCE = 1_000_000  # characters of bodies that are open at a time
+
+
+def _no_json(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+def body_fields(bodies: list) -> dict[tuple[str, str], tuple[set[int], int]]:
+    """For each (path, type) in parsed bodies: the places of the bodies that have it, and how often it occurs.
+
+    The values of a path are taken together, over all bodies.
+    """
+    found: dict[tuple[str, str], tuple[set[int], int]] = {}
+    held = [("$", bodies, list(range(len(bodies))))]
+    while held:
+        path, values, owners = held.pop()
+        kinds = [KINDS[type(v)] for v in values]
+        for kind in set(kinds):
+            own = list(compress(owners, map(kind.__eq__, kinds)))
+            known, times = found.get((path, kind), (set(), 0))  # names may hold dots, so two places can share a path
+            found[path, kind] = known.union(own), times + len(own)
+        elements, of, members = [], [], defaultdict(lambda: ([], []))
+        for value, owner in zip(values, owners):
+            if type(value) is dict:
+                for name, inner in value.items():
+                    into, whose = members[name]
+                    into.append(inner)
+                    whose.append(owner)
+            elif type(value) is list:
+                elements += value
+                of += [owner] * len(value)
+        held += [(f"{path}.{name}", *inner) for name, inner in members.items()]
+        if elements:
+            held.append((f"{path}[]", elements, of))
+    return found
+
+
+def _parsed(bodies: Iterable[tuple]) -> Iterator[dict[tuple, list]]:
+    """Groups of JSON bodies, with their times, by feed and status; about `TEXT_AT_ONCE` characters each time."""
+    groups, size = defaultdict(list), 0
+    for feed, status, at, body in bodies:
+        with suppress(ValueError, RecursionError):  # not JSON
+            groups[feed, status].append((at, json.loads(body, parse_constant=_no_json)))
+        size += len(body)
+        if size > TEXT_AT_ONCE:
+            yield groups
+            groups, size = defaultdict(list), 0
+    yield groups
+
+
+def _count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals: dict[tuple, list] = {}
+
+    def counted() -> pa.RecordBatch:
+        rows = [(feed, status, path.encode(errors="replace").decode(), kind, *n) for (feed, status, path, kind), n in totals.items()]
+        types = (pa.string(), pa.int32(), pa.string(), pa.string(), *[pa.int64()] * 4)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=[c.split()[0] for c in FIELDS.split(", ")])
+
+    for batch in batches:
+        for groups in _parsed(zip(*(batch.column(c).to_pylist() for c in ("feed", "http_status", "at", "body")))):
+            for group, bodies in groups.items():
+                bodies.sort(key=itemgetter(0))  # so that the first place is the earliest
+                for field, (places, times) in body_fields([b for _, b in bodies]).items():
+                    first, last = bodies[min(places)][0], bodies[max(places)][0]
+                    total = totals.setdefault((*group, *field), [0, 0, first, last])
+                    total[:] = total[0] + len(places), total[1] + times, min(total[2], first), max(total[3], last)
+            if len(totals) > FIELDS_HELD:
+                yield counted()
+                totals = {}
+    if totals:
+        yield counted()
+
+
 def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field and type that landed JSON bodies hold, by feed and status, to see a source's format change.
 
     A field's path starts at ``$``, with ``.name`` for a member of an object and ``[]`` for any element of an
-    array. Bodies are opened one level of nesting at a time, each level as a written table, so that
-    any depth is covered and a long body is spread over many rows.
+    array. Tasks count the fields of their own bodies, so only a row for each field leaves them.
     """
     staging = Staging(spark, "payload-fields")
-    of = ["response_id", "feed", "http_status", "pulled_at"]
-
-    def level(values: DataFrame) -> DataFrame:
-        kind = V.json_type(F.col("value"))
-        typed = values.withColumn("type", kind).withColumn("value", F.when(F.col("type").isin("object", "array"), F.col("value")))
-        return staging.write(typed, "level")
-
-    bodies = V.with_json(dedupe(responses(spark, data_dir))).where(F.col("json").isNotNull())
-    levels = [level(bodies.select(*of, F.lit("$").alias("path"), F.col("json").alias("value")))]
-    while not (held := levels[-1].where(F.col("value").isNotNull())).isEmpty():
-        step = F.when(F.col("type") == "array", "[]").otherwise(F.concat(F.lit("."), F.col("name")))
-        inner = held.lateralJoin(spark.tvf.variant_explode(F.col("value").outer()).toDF("at", "name", "inner"))
-        levels.append(level(inner.select(*of, F.concat("path", step).alias("path"), F.col("inner").alias("value"))))
-
-    # Names may hold dots, so values of different levels can share a path.
-    found = reduce(DataFrame.unionByName, [x.drop("value") for x in levels]).groupBy(*of, "path", "type").agg(F.count("*").alias("values"))
+    bodies = without_copies(responses(spark, data_dir), staging).where(F.col("body").isNotNull())
+    found = bodies.select("feed", "http_status", F.unix_micros("pulled_at").alias("at"), "body").mapInArrow(_count_fields, FIELDS)
     fields = staging.write(found.groupBy("feed", "http_status", "path", "type").agg(
-        F.count("*").alias("responses"), F.sum("values").alias("occurrences"),
-        F.min("pulled_at").alias("first_pulled_at"), F.max("pulled_at").alias("last_pulled_at")), "fields")
+        F.sum("responses").alias("responses"), F.sum("occurrences").alias("occurrences"),
+        F.timestamp_micros(F.min("first")).alias("first_pulled_at"), F.timestamp_micros(F.max("last")).alias("last_pulled_at")), "fields")
     staging.clear(keep=(fields,))
     return fields
 

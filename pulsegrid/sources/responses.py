@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions import variant as V
 from pulsegrid.schemas import MEMBERS_SCHEMA, RESPONSES_SCHEMA
+from pulsegrid.session import Staging
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
@@ -28,6 +29,17 @@ def dedupe(responses: DataFrame) -> DataFrame:
     return responses.dropDuplicates(["response_id"])
 
 
+def without_copies(responses: DataFrame, staging: Staging) -> DataFrame:
+    """As `dedupe`, for jobs that need whole bodies: only responses that landed more than once are shuffled.
+
+    Their ids are few and written first, so that Spark knows their size when it chooses how to join.
+    """
+    repeated = responses.groupBy("response_id").agg(F.count("*").alias("n")).where("n > 1").select(F.col("response_id").alias("_repeated"))
+    ids = staging.write(repeated, "repeated")
+    same = F.col("response_id").eqNullSafe(F.col("_repeated"))
+    return responses.join(ids, same, "left_anti").unionByName(dedupe(responses.join(ids, same, "left_semi")))
+
+
 def scan(responses: DataFrame) -> DataFrame:
     """Per distinct response: the stored columns plus whether the body is JSON and its length."""
     body = F.col("body")

@@ -55,6 +55,13 @@ def test_payload_fields_of_odd_bodies(spark, tmp_path):
     assert operations.payload_fields(spark, write_folder(str(tmp_path / "none"))).isEmpty()
 
 
+def test_fields_of_many_bodies_are_counted_together():
+    bodies = [{"a": {"b": 1}, "a.b": [2.5, "x", [], {}]}, {"a": 5}, None, {"a": {"b": 7}}]  # made up for the test
+    found = {field: (places, times) for field, (places, times) in operations.body_fields(bodies).items()}
+    assert found["$.a.b", "number"] == ({0, 3}, 2) and found["$.a.b", "array"] == ({0}, 1)
+    assert found["$.a.b[]", "number"] == ({0}, 1) and found["$", "null"] == ({2}, 1) and found["$.a", "number"] == ({1}, 1)
+
+
 def test_only_plain_bodies_are_read_as_typed(spark):
     # Bodies made up for the test.
     plain = ['{"n": 5, "more": [{}]}', ' {"n": null} ', "{}"]
