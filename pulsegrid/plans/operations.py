@@ -149,7 +149,8 @@ def payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per member and feed: last pull, last good pull and failures since."""
-    p = pulls(spark, data_dir)
+    staging = Staging(spark, "freshness")
+    p = staging.write(pulls(spark, data_dir), "pulls")  # read twice, and far smaller than the bodies
     last = p.groupBy("user_id", "feed").agg(
         F.max("pulled_at").alias("last_pulled_at"),
         F.max(F.when(~F.col("failed"), F.col("pulled_at"))).alias("last_good_at"),
@@ -159,11 +160,13 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     since = failed.join(last.select("user_id", "feed", "last_good_at"), ["user_id", "feed"]).where(
         F.col("last_good_at").isNull() | (F.col("_failed_at") > F.col("last_good_at"))
     ).groupBy("user_id", "feed").agg(F.count("*").alias("failed_since_good"))
-    return last.join(since, ["user_id", "feed"], "left").select(
+    report = staging.write(last.join(since, ["user_id", "feed"], "left").select(
         "user_id", "feed", "last_pulled_at", "last_good_at",
         F.coalesce(F.col("failed_since_good"), F.lit(0)).cast("bigint").alias("failed_since_good"),
         "landed_last",
-    )
+    ), "report")
+    staging.clear(keep=(report,))
+    return report
 
 
 def pull_status_report(spark: SparkSession, data_dir: str) -> DataFrame:
