@@ -39,8 +39,9 @@ def response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 @with_writer_settings
 def dedupe_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses with landed copies removed, written as a table and read back."""
-    out = f"{new_work_dir(spark, 'dedupe')}/responses"
-    dedupe(responses(spark, data_dir)).write.mode("overwrite").parquet(out)
+    staging, out = Staging(spark, "repeated"), f"{new_work_dir(spark, 'dedupe')}/responses"
+    without_copies(responses(spark, data_dir), staging).write.option("compression", "zstd").parquet(out)
+    staging.clear()
     return spark.read.parquet(out)
 
 

@@ -10,7 +10,9 @@ import pytest
 
 from pulsegrid.plans import loads
 from pulsegrid.schemas import FEEDS, STEPS
+from pulsegrid.session import Staging
 from pulsegrid.sources.landings import read_landings, store_landings
+from pulsegrid.sources.responses import dedupe, without_copies
 from pulsegrid.sources.tables import read_partitioned, read_table, write_table
 from pulsegrid.streaming.loads import stream_load, stream_row_sources
 
@@ -149,3 +151,12 @@ def test_table_files_are_sorted_by_key(spark, tmp_path):
     for f in files:
         keys = list(zip(*pq.ParquetFile(f).read(["user_id", "date"]).to_pydict().values()))
         assert keys == sorted(keys)
+
+
+def test_bodies_of_single_responses_are_not_shuffled(spark, tmp_path):
+    rows = [(i, "steps", "{}") for i in (1, 2, 2, 3, None, None)]
+    landed = spark.createDataFrame(rows, "response_id long, feed string, body string")
+    found = without_copies(landed, Staging(spark, "test"))
+    assert sorted(map(str, found.collect())) == sorted(map(str, dedupe(landed).collect()))
+    single = found._jdf.queryExecution().optimizedPlan().children().head()
+    assert "Aggregate" not in single.toString()
