@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from pulsegrid.functions.time import utc_date
 from pulsegrid.schemas import RESPONSES_SCHEMA
-from pulsegrid.session import with_writer_settings
+from pulsegrid.session import Staging, with_writer_settings
+from pulsegrid.sources.responses import without_copies
 
 BY_FEED, BY_DAY = "of_feed", "landed_on"
 STORED = T.StructType([*RESPONSES_SCHEMA, T.StructField(BY_FEED, T.StringType()), T.StructField(BY_DAY, T.StringType())])
@@ -29,13 +30,15 @@ def store_landings(responses: DataFrame, path: str) -> None:
     """
     spark = responses.sparkSession
     spark.createDataFrame([], STORED).write.mode("append").partitionBy(BY_FEED, BY_DAY).parquet(path)  # so that there is a table
-    new = responses.dropDuplicates(["response_id"]).withColumns(
+    staging = Staging(spark, "repeated")
+    new = without_copies(responses, staging).withColumns(
         {BY_FEED: F.col("feed"), BY_DAY: F.date_format(utc_date(F.col("landed_at")), "yyyy-MM-dd")})
     days = [r[0] for r in responses.select(F.date_format(utc_date(F.col("landed_at")), "yyyy-MM-dd")).distinct().collect()]
     known = spark.read.schema(STORED).parquet(path).where(F.col(BY_DAY).isin(days) | F.col(BY_DAY).isNull())
     (new.join(known.select("response_id"), "response_id", "left_anti").select(*STORED.names)
      .hint("rebalance", BY_FEED, BY_DAY)  # whole days in one file, but large ones in several
-     .write.mode("append").partitionBy(BY_FEED, BY_DAY).parquet(path))
+     .write.mode("append").option("compression", "zstd").partitionBy(BY_FEED, BY_DAY).parquet(path))
+    staging.clear()
 
 
 def read_landings(spark: SparkSession, path: str, feed: str | None = None, since: dt.date | None = None) -> DataFrame:
