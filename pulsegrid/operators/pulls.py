@@ -360,6 +360,15 @@ def failed_pulls(parsed: DataFrame) -> DataFrame:
     return pull_verdicts(parsed).where(F.col("transport_failed") | F.col("content_failed"))
 
 
+def without_failed(rows: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Those of `rows` (user_id, pulled_at, ...), taken from one feed's parsed responses, whose pull has no failure.
+
+    For jobs that need little of each response: its other content is never shuffled.
+    """
+    failed = parsed.where(_response_bad()).select("user_id", "pulled_at").distinct()
+    return rows.join(failed, ["user_id", "pulled_at"], "left_anti")
+
+
 def good_responses(parsed: DataFrame) -> DataFrame:
     """Parsed responses of pulls without any failure, one row per response_id.
 

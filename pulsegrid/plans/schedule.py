@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pulsegrid.functions.time import utc_date
 from pulsegrid.operators.extract import feed_rows
-from pulsegrid.operators.pulls import good_responses, parse_feed
+from pulsegrid.operators.pulls import parse_feed, without_failed
 from pulsegrid.plans.common import members, responses, stored
 from pulsegrid.plans.feeds import good_parsed
 from pulsegrid.schemas import FEEDS
@@ -84,11 +84,12 @@ def member_feed_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     staging, landed, reported = Staging(spark, "latency"), responses(spark, data_dir), []
     for feed in FEEDS:
-        good = good_responses(staging.write(parse_feed(landed, feed), feed))
+        parsed = staging.write(parse_feed(landed, feed), feed)
         day = utc_date(F.col("measured_at")) if feed == "weight" else F.col("date")
-        found = feed_rows(good, feed).select("user_id", "pulled_at", day.alias("day"))
-        pulls = good.select("user_id", "pulled_at", F.lit(None).cast("date").alias("day"))  # also those without rows
-        reported.append(found.union(pulls).groupBy("user_id", "day").agg(F.min("pulled_at").alias("first")).withColumn("feed", F.lit(feed)))
+        found = feed_rows(parsed, feed).select("user_id", "pulled_at", day.alias("day"))
+        pulls = parsed.select("user_id", "pulled_at", F.lit(None).cast("date").alias("day"))  # also those without rows
+        good = without_failed(found.union(pulls).distinct(), parsed)
+        reported.append(good.groupBy("user_id", "day").agg(F.min("pulled_at").alias("first")).withColumn("feed", F.lit(feed)))
     days = reduce(DataFrame.unionByName, reported)  # at most one row for each member, feed and day
     began = utc_date(F.min("first").over(Window.partitionBy("user_id", "feed")))
     delay = F.when(F.col("day") >= F.col("began"), F.datediff(utc_date(F.col("first")), "day"))
