@@ -145,6 +145,7 @@ def _aligner(byte_file: str, piece_file: str) -> Callable[[Iterator[pa.RecordBat
                      pa.array([path[i:j].tobytes() for i, j in zip(bounds, bounds[1:])], pa.binary())],
                     names=[c.split()[0] for c in ALIGNED.split(", ")])
                 at, row = at + len(part), row + len(part)
+        _release_unused()
 
     return run
 
@@ -169,6 +170,13 @@ def _without_encoders() -> None:
     """Counting and scoring run in Python workers that encoded before, and need the memory themselves."""
     _piece_encoder.cache_clear()
     forget_encoders()
+    _release_unused()
+
+
+def _release_unused() -> None:
+    """Arrow and the C library keep freed memory for later; a worker's next tasks, and the JVM beside it, can use it better."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _links(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

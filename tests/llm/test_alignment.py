@@ -98,3 +98,17 @@ def test_counting_gives_back_the_memory_of_encoders(monkeypatch):
     monkeypatch.setitem(tokens._encoders, ("made up", True), object())
     assert not list(alignment._count(iter([])))
     assert not tokens._encoders
+
+
+def test_counting_returns_memory_that_arrow_keeps(monkeypatch):
+    class Pool:
+        released = 0
+
+        def release_unused(self):
+            self.released += 1
+
+    arrow, system = Pool(), Pool()
+    monkeypatch.setattr(alignment.pa, "default_memory_pool", lambda: arrow)
+    monkeypatch.setattr(alignment.pa, "system_memory_pool", lambda: system)
+    assert not list(alignment._count(iter([])))
+    assert arrow.released and system.released
